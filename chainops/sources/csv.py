@@ -22,14 +22,12 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# Reading back: every field as text, an empty field as '' (the null marker is a
-# control character that never occurs in the data).
+# Reading back: every field as text; an empty field (null or '' when written) reads as ''.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,7 +55,8 @@ def write_csv(df: DataFrame, path: str) -> bool:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV back with every column as text."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return raw.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def empty_text_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
