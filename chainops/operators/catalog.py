@@ -123,3 +123,118 @@ def backfill_catalog(items: DataFrame, legacy: DataFrame, stores: Sequence[str])
         "from_legacy", F.lit(False)
     )
     return kept.unionByName(incoming)
+
+
+CATALOG_OPS = ("item_upsert", "item_patch")
+
+
+def _truthy(v, key: str):
+    """JavaScript truthiness of ``$.key``: false, null, 0 and '' are false; anything else true."""
+    from chainops.functions import json as J
+
+    t = J.json_type(v, key)
+    num = F.try_variant_get(v, f"$.{key}", "double")
+    s = F.try_variant_get(v, f"$.{key}", "string")
+    return ~(
+        ((t == "BOOLEAN") & ~F.try_variant_get(v, f"$.{key}", "boolean"))
+        | (t == "VOID")
+        | (J.is_number(v, key) & ((num == 0) | F.isnan(num)))
+        | ((t == "STRING") & (s == ""))
+    )
+
+
+def maintain_catalog(
+    items: DataFrame, stock: DataFrame, commands: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply catalog create-or-replace (``item_upsert``) and partial edits (``item_patch``) in seq order.
+
+    ``commands`` must carry ``reason`` from request screening (null when the
+    actor may edit the catalog).  Rules: an upsert needs a non-empty trimmed
+    sku, a valid name and price and sets all three fields (flag defaults to
+    true); a patch's present keys must each be valid; an empty patch is
+    accepted and changes nothing; a patch of a missing row creates it only
+    with both name and price, else it is refused.
+
+    No per-key state machine is needed: whether a row exists before command
+    ``s`` depends only on the opening table and the first accepted creating
+    command, so acceptance is a join against ``min(seq)`` per key, and each
+    field's final value is ``max_by(value, seq)`` over the accepted commands
+    that set it.  Returns (next_items with ``changed``, next_stock with qty-0
+    rows added for accepted keys, decisions[seq, store_id, sku, accepted, reason]).
+    """
+    from chainops.functions import json as J
+
+    v = J.parse("body")
+    is_up = F.col("op") == "item_upsert"
+    c = commands.where(F.col("op").isin(*CATALOG_OPS)).select(
+        "seq", "store_id", "op", F.col("reason").alias("auth_reason"),
+        F.when(F.col("op") == "item_upsert", trim_ws("target")).otherwise(F.col("target")).alias("sku"),
+        J.present(v, "name").alias("has_name"),
+        J.present(v, "price_cents").alias("has_price"),
+        J.present(v, "is_active").alias("has_flag"),
+        trim_ws(J.string_value(v, "name")).alias("name_v"),
+        F.when(J.is_null_value(v, "price_cents"), F.lit(0)).otherwise(J.whole_number(v, "price_cents"))
+        .alias("price_v"),
+        _truthy(v, "is_active").alias("flag_v"),
+    )
+    name_ok = valid_item_name("name_v")
+    price_ok = valid_price("price_v")
+    pre = (
+        F.when(F.col("store_id").isNull(), "no store")
+        .when(F.col("auth_reason").isNotNull(), F.col("auth_reason"))
+        .when(F.coalesce(F.col("sku"), F.lit("")) == "", "invalid sku")
+        .when(is_up & ~name_ok, "invalid name")
+        .when(is_up & ~price_ok, "invalid price")
+        .when(~is_up & F.col("has_name") & ~name_ok, "invalid name")
+        .when(~is_up & F.col("has_price") & ~price_ok, "invalid price")
+    )
+    c = c.withColumn("pre", pre).withColumn(
+        "creating", is_up | (F.col("has_name") & F.col("has_price"))
+    ).withColumn("empty", ~is_up & ~F.col("has_name") & ~F.col("has_price") & ~F.col("has_flag"))
+
+    opening = items.select("store_id", "sku", F.lit(True).alias("_open"))
+    first = (
+        c.where(F.col("pre").isNull() & F.col("creating"))
+        .groupBy("store_id", "sku")
+        .agg(F.min("seq").alias("_first"))
+    )
+    c = c.join(opening, ["store_id", "sku"], "left").join(first, ["store_id", "sku"], "left")
+    exists_before = F.col("_open").isNotNull() | (F.col("_first") < F.col("seq"))
+    reason = F.when(F.col("pre").isNotNull(), F.col("pre")).when(
+        ~F.col("creating") & ~F.col("empty") & ~F.coalesce(exists_before, F.lit(False)), "not found"
+    )
+    c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    creator = F.col("_open").isNull() & (F.col("seq") == F.col("_first"))
+
+    sets = c.where(F.col("accepted") & ~F.col("empty"))
+    sets = sets.select(
+        "store_id", "sku", "seq",
+        F.when(is_up | F.col("has_name"), F.col("name_v")).alias("n"),
+        F.when(is_up | F.col("has_name"), F.col("seq")).alias("n_at"),
+        F.when(is_up | F.col("has_price"), F.col("price_v")).alias("p"),
+        F.when(is_up | F.col("has_price"), F.col("seq")).alias("p_at"),
+        F.when(F.col("has_flag"), F.col("flag_v")).when(is_up | creator, F.lit(True)).alias("f"),
+        F.when(F.col("has_flag") | is_up | creator, F.col("seq")).alias("f_at"),
+    )
+    latest = sets.groupBy("store_id", "sku").agg(
+        F.max_by("n", "n_at").alias("_n"), F.max_by("p", "p_at").alias("_p"), F.max_by("f", "f_at").alias("_f"),
+    )
+    cur = items.select("store_id", "sku", "name", "price_cents", "is_active", "updated_at")
+    nxt = cur.join(latest, ["store_id", "sku"], "full_outer").select(
+        "store_id", "sku",
+        F.coalesce("_n", "name").alias("name"),
+        F.coalesce("_p", "price_cents").cast("bigint").alias("price_cents"),
+        F.coalesce("_f", "is_active").alias("is_active"),
+        F.when(F.col("_n").isNotNull() | F.col("_p").isNotNull() | F.col("_f").isNotNull(), F.current_timestamp())
+        .otherwise(F.col("updated_at")).alias("updated_at"),
+        (F.col("_n").isNotNull() | F.col("_p").isNotNull() | F.col("_f").isNotNull()).alias("changed"),
+    )
+    accepted_keys = c.where("accepted").select("store_id", "sku").distinct()
+    new_stock = (
+        accepted_keys.join(nxt.select("store_id", "sku"), ["store_id", "sku"], "left_semi")
+        .join(stock.select("store_id", "sku"), ["store_id", "sku"], "left_anti")
+        .select("store_id", "sku", F.lit(0).cast("bigint").alias("qty"), F.current_timestamp().alias("updated_at"))
+    )
+    next_stock = stock.select("store_id", "sku", "qty", "updated_at").unionByName(new_stock)
+    decisions = c.select("seq", "store_id", "sku", "op", "accepted", "reason")
+    return nxt, next_stock, decisions

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from types import SimpleNamespace
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainops.functions import json as J
 from chainops.functions.text import contains_ci
-from chainops.operators.fold import batched, ordered_fold, rows
+from chainops.operators.fold import ordered_fold
 
 ROLES = ("manager", "staff", "customer")
 # Operations that need a signed-in manager, and those that need staff or a manager.
@@ -302,10 +302,10 @@ def unstaffed_shifts(shifts: DataFrame, assignments: DataFrame, users: DataFrame
     )
 
 
-def _assign_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _assign_step(rows_: Iterator[SimpleNamespace]) -> Iterator[dict]:
     def decide():
         key, taken = None, []
-        for r in rows(batches):
+        for r in rows_:
             k = (r.user_id, r.date)
             if k != key:
                 key, taken = k, []
@@ -317,7 +317,7 @@ def _assign_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 taken.append((r.start_sec, r.end_sec))
             yield {"seq": int(r.seq), "accepted": not clash, "reason": "overlap" if clash else None}
 
-    yield from batched(decide(), ["seq", "accepted", "reason"])
+    yield from decide()
 
 
 def assign_shifts(requests: DataFrame, assignments: DataFrame, shifts: DataFrame, users: DataFrame) -> DataFrame:
