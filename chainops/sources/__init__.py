@@ -1,5 +1,5 @@
 """Table schemas, batch and stream readers, and CSV sinks."""
 
-from chainops.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from chainops.sources.tables import SCHEMA_DDL, read_table, schema_of, stream_table, table_path
 
-__all__ = ["SCHEMAS", "read_table", "stream_table", "table_path"]
+__all__ = ["SCHEMA_DDL", "schema_of", "read_table", "stream_table", "table_path"]

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
+SCHEMA_DDL: dict[str, str] = {
         # Store catalog: one row per (store_id, sku); price is today's price.
         "catalog_items": "store_id STRING, sku STRING, name STRING, price_cents BIGINT, "
         "is_active BOOLEAN, updated_at TIMESTAMP",
@@ -41,10 +39,14 @@ SCHEMAS: dict[str, StructType] = {
         "shifts": "id STRING, store_id STRING, date DATE, start_sec INT, end_sec INT, "
         "role_required STRING, note STRING, created_at TIMESTAMP",
         "shift_assignments": "id STRING, shift_id STRING, user_id STRING, created_at TIMESTAMP",
-    }.items()
 }
 
 
+def schema_of(name: str) -> StructType:
+    """Declared schema of table ``name`` (parsed on the driver)."""
+    return StructType.fromDDL(SCHEMA_DDL[name])
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` (a Parquet file or folder) under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -52,7 +54,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch-read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
 def stream_table(
@@ -66,7 +68,7 @@ def stream_table(
     """
     path = table_path(base_dir, name)
     pattern = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
