@@ -8,7 +8,7 @@ cannot: an absent key, an explicit ``null``, the number ``5`` and the string
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -18,6 +18,19 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+PARSED = "_json"
+
+
+def with_parsed(df: DataFrame, text: str = "body") -> tuple[DataFrame, Column]:
+    """Add the parsed form of JSON column ``text`` once, as its own column.
+
+    Later expressions refer to that column, and Catalyst does not inline an
+    expensive expression that is referenced many times, so each body is
+    parsed once per row however many fields are read from it.
+    """
+    return df.withColumn(PARSED, parse(text)), F.col(PARSED)
+
+
 def field(v: Column, key: str) -> Column:
     """The value at ``$.key`` as a variant; SQL null when the key is absent."""
     return F.try_variant_get(v, f"$.{key}", "variant")
@@ -25,10 +38,35 @@ def field(v: Column, key: str) -> Column:
 
 def json_type(v: Column, key: str) -> Column:
     """JSON type name of ``$.key``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null),
-    OBJECT<...>, ARRAY<...>; SQL null when absent."""
+    OBJECT<...>, ARRAY<...>; SQL null when absent.  Uses the column made by
+    :func:`with_types` when there is one."""
+    if key in _TYPED.get(_name(v), ()):
+        return F.col(type_col(key))
     return F.schema_of_variant(field(v, key))
 
 
+_TYPED: dict[str, tuple[str, ...]] = {}
+
+
+def _name(v: Column) -> str:
+    return str(v)
+
+
+def type_col(key: str) -> str:
+    return f"_jt_{key}"
+
+
+def with_types(df: DataFrame, v: Column, keys: tuple[str, ...]) -> DataFrame:
+    """Add the JSON type name of each key as its own column, computed once per row.
+
+    Afterwards :func:`json_type` (and every helper built on it) reads those
+    columns for ``v`` instead of re-deriving the type in each expression.
+    """
+    out = df.select("*", *[F.schema_of_variant(field(v, k)).alias(type_col(k)) for k in keys])
+    _TYPED[_name(v)] = tuple(keys)
+    return out
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

@@ -164,9 +164,9 @@ def maintain_catalog(
     """
     from chainops.functions import json as J
 
-    v = J.parse("body")
+    src, v = J.with_parsed(commands.where(F.col("op").isin(*CATALOG_OPS)))
     is_up = F.col("op") == "item_upsert"
-    c = commands.where(F.col("op").isin(*CATALOG_OPS)).select(
+    c = src.select(
         "seq", "store_id", "op", F.col("reason").alias("auth_reason"),
         F.when(F.col("op") == "item_upsert", trim_ws("target")).otherwise(F.col("target")).alias("sku"),
         J.present(v, "name").alias("has_name"),

@@ -265,8 +265,8 @@ def price_order_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: seq, store_id, accepted, reason, line_count, units, total_cents,
     lines (array of {line_no, sku, qty, price_cents}, null when refused).
     """
-    v = J.parse("body")
-    req = requests.select("*", F.try_variant_get(v, "$.items", "array<variant>").alias("_items"))
+    parsed, v = J.with_parsed(requests)
+    req = parsed.select(*requests.columns, F.try_variant_get(v, "$.items", "array<variant>").alias("_items"))
     with_items = req.where(F.size("_items") > 0)
     items = with_items.select("seq", "store_id", F.posexplode("_items").alias("pos", "it"))
     items = items.select(
@@ -307,8 +307,7 @@ def orders_from_pricing(priced: DataFrame, created_at_col: str = "ts") -> tuple[
     An order is a guest order unless a customer id is given and the body's
     ``is_guest`` is false.
     """
-    ok = priced.where("accepted")
-    v = J.parse("body")
+    ok, v = J.with_parsed(priced.where("accepted"))
     cust = F.col("actor_id")
     guest = ~(cust.isNotNull() & F.coalesce(J.bool_value(v, "is_guest") == F.lit(False), F.lit(False)))
     oid = F.sha2(F.concat_ws("|", F.lit("order"), F.col("store_id"), F.col("seq").cast("string")), 256)
@@ -335,9 +334,9 @@ def cart_totals(commands: DataFrame, catalog: DataFrame, stock: DataFrame) -> Da
     per-cart state machine.  The cart's store is its last event's store.
     Columns: cart_id, store_id, line_count, units, total_cents, lines.
     """
-    ev = commands.where(F.col("op").isin(*CART_OPS)).select(
-        "seq", "store_id", F.col("target").alias("cart_id"), "op",
-        J.string_value(J.parse("body"), "sku").alias("sku"),
+    src, v = J.with_parsed(commands.where(F.col("op").isin(*CART_OPS)))
+    ev = src.select(
+        "seq", "store_id", F.col("target").alias("cart_id"), "op", J.string_value(v, "sku").alias("sku"),
     )
     carts = ev.groupBy("cart_id").agg(F.max_by("store_id", "seq").alias("store_id"))
     last_clear = ev.where(F.col("op") == "cart_clear").groupBy("cart_id").agg(F.max("seq").alias("_clear"))

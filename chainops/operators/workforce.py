@@ -84,8 +84,8 @@ def apply_user_changes(users: DataFrame, commands: DataFrame) -> tuple[DataFrame
     latest accepted role wins.  Returns (next_users, decisions, rejects).
     New user ids are derived from the email, so a rerun gives the same ids.
     """
-    v = J.parse("body")
-    reg = commands.where(F.col("op") == "user_register").select("seq", J.string_value(v, "email").alias("email"))
+    cmds, v = J.with_parsed(commands.where(F.col("op").isin("user_register", "user_patch")))
+    reg = cmds.where(F.col("op") == "user_register").select("seq", J.string_value(v, "email").alias("email"))
     taken = users.select("email").distinct()
     valid = reg.where(F.col("email").isNotNull() & (F.col("email") != ""))
     fresh = valid.join(taken, "email", "left_anti")
@@ -106,7 +106,7 @@ def apply_user_changes(users: DataFrame, commands: DataFrame) -> tuple[DataFrame
         "email", F.lit("customer").alias("role"), F.lit(None).cast("timestamp").alias("created_at"),
     )
 
-    patch = commands.where(F.col("op") == "user_patch").select(
+    patch = cmds.where(F.col("op") == "user_patch").select(
         "seq", F.col("target").alias("id"),
         J.json_type(v, "role").alias("_t"), J.string_value(v, "role").alias("role"),
     )
@@ -222,9 +222,8 @@ def held_shifts(assignments: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def assignment_requests(commands: DataFrame) -> DataFrame:
     """Shift assignment requests: seq, shift_id (target), user_id (from the body)."""
-    return commands.where(F.col("op") == "shift_assign").select(
-        "seq", F.col("target").alias("shift_id"), J.string_value(J.parse("body"), "user_id").alias("user_id")
-    )
+    src, v = J.with_parsed(commands.where(F.col("op") == "shift_assign"))
+    return src.select("seq", F.col("target").alias("shift_id"), J.string_value(v, "user_id").alias("user_id"))
 
 
 def shift_conflicts(requests: DataFrame, assignments: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -216,7 +216,7 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
             sync.events.append(parsed.where(F.col("error").isNull()), batch_id)
             earlier = sync.imported.read().select("store_id", "store_order_id", F.col("source_event_id"))
             held = central.select("store_id", "store_order_id", "source_event_id").unionByName(earlier)
-            fresh = sync_ops.new_orders(sync_ops.winning_creates(sync_ops.valid_creates(parsed)), held)
+            fresh = sync_ops.new_orders(sync_ops.winning_creates(parsed), held)
             oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"),
                                         F.col("event_id"))
             rows = fresh.select(
@@ -250,7 +250,7 @@ def central_orders_view(spark: SparkSession, root: str, central: DataFrame) -> D
     """
     sync = OrderSync(spark, root)
     events = sync.events.read()
-    winners = sync_ops.new_orders(sync_ops.winning_creates(sync_ops.valid_creates(events)), central)
+    winners = sync_ops.new_orders(sync_ops.winning_creates(events), central)
     oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"),
                                 F.col("event_id"))
     imported = winners.select(
@@ -260,9 +260,7 @@ def central_orders_view(spark: SparkSession, root: str, central: DataFrame) -> D
     rows = central.select("id", "store_id", "store_order_id", "total_cents", "status", "source_event_id").unionByName(
         imported
     )
-    newest_cancel = (
-        sync_ops.valid_cancels(events).groupBy("store_id", "store_order_id").agg(F.max("event_id").alias("_c"))
-    )
+    newest_cancel = sync_ops.newest_cancels(events).withColumnRenamed("cancel_id", "_c")
     applies = F.col("_c").isNotNull() & (F.col("source_event_id").isNull() | (F.col("source_event_id") < F.col("_c")))
     return rows.join(newest_cancel, ["store_id", "store_order_id"], "left").select(
         "id", "store_id", "store_order_id", "total_cents",
@@ -284,10 +282,8 @@ def sales_board(events: DataFrame) -> DataFrame:
     """
     from chainops.functions.time import utc_date
 
-    winners = sync_ops.winning_creates(sync_ops.valid_creates(events)).where(F.col("created_at").isNotNull())
-    newest_cancel = (
-        sync_ops.valid_cancels(events).groupBy("store_id", "store_order_id").agg(F.max("event_id").alias("_c"))
-    )
+    winners = sync_ops.winning_creates(events).where(F.col("created_at").isNotNull())
+    newest_cancel = sync_ops.newest_cancels(events).withColumnRenamed("cancel_id", "_c")
     live = winners.join(newest_cancel, ["store_id", "store_order_id"], "left").where(
         F.col("_c").isNull() | (F.col("_c") <= F.col("event_id"))
     )
@@ -308,8 +304,8 @@ def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True)
     board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = sync_ops.parse_events(sync_ops.distinct_events(batch)).where(F.col("error").isNull())
-        log.append(parsed, batch_id)
+        log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)).where(F.col("error").isNull()), batch_id)
+        parsed = spark.read.schema(log.schema).parquet(f"{log.root}/batch={batch_id:012d}")
         everything = log.read()
         touched_keys = parsed.where(F.col("store_order_id").isNotNull()).select("store_id", "store_order_id").distinct()
         # Cells to recompute: the day of every create of an order this batch touched (the old and
