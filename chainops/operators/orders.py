@@ -334,7 +334,8 @@ def cart_totals(commands: DataFrame, catalog: DataFrame, stock: DataFrame) -> Da
     per-cart state machine.  The cart's store is its last event's store.
     Columns: cart_id, store_id, line_count, units, total_cents, lines.
     """
-    src, v = J.with_parsed(commands.where(F.col("op").isin(*CART_OPS)))
+    # An event without a cart id belongs to no cart.
+    src, v = J.with_parsed(commands.where(F.col("op").isin(*CART_OPS) & F.col("target").isNotNull()))
     ev = src.select(
         "seq", "store_id", F.col("target").alias("cart_id"), "op", J.string_value(v, "sku").alias("sku"),
     )
