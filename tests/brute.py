@@ -252,3 +252,72 @@ def carts(base):
         out[cart] = (store_of[cart], len(items), sum(q for _s, q, _p in items),
                      sum(q * p for _s, q, p in items), items)
     return out
+
+
+_WS = "[\\s   -     　﻿]"
+
+
+def js_trim(s):
+    import re
+
+    return re.sub(f"^{_WS}+|{_WS}+$", "", s)
+
+
+def valid_name(n):
+    import re
+
+    return isinstance(n, str) and re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9 _.-]{0,59}", js_trim(n)) is not None
+
+
+def price_of(v):
+    if v is None:
+        return 0
+    p = whole(v)
+    return p if p is not None and 0 <= p <= 500000 else None
+
+
+def truthy(v):
+    return not (v is False or v is None or v == "" or (not isinstance(v, bool) and isinstance(v, (int, float)) and v == 0))
+
+
+def catalog_maintenance(base):
+    role_of = roles(base)
+    items = {(r["store_id"], r["sku"]): dict(name=r["name"], price=r["price_cents"], active=r["is_active"], changed=False)
+             for r in table(base, "catalog_items")}
+    for c in commands(base, {"item_upsert", "item_patch"}):
+        if c["store_id"] is None or auth_reason(c["op"], c["actor_id"], role_of) is not None:
+            continue
+        b = body(c["body"])
+        b = b if isinstance(b, dict) else {}
+        if c["op"] == "item_upsert":
+            sku = js_trim(c["target"]) if c["target"] is not None else ""
+            p = price_of(b.get("price_cents")) if "price_cents" in b else None
+            if not sku or not valid_name(b.get("name")) or p is None:
+                continue
+            items[(c["store_id"], sku)] = dict(name=js_trim(b["name"]), price=p,
+                                               active=truthy(b["is_active"]) if "is_active" in b else True, changed=True)
+            continue
+        sku = c["target"]
+        if sku is None or sku == "":
+            continue
+        if not any(k in b for k in ("name", "price_cents", "is_active")):
+            continue
+        if "name" in b and not valid_name(b["name"]):
+            continue
+        if "price_cents" in b and price_of(b["price_cents"]) is None:
+            continue
+        key = (c["store_id"], sku)
+        row = items.get(key)
+        if row is None:
+            if "name" in b and "price_cents" in b:
+                items[key] = dict(name=js_trim(b["name"]), price=price_of(b["price_cents"]),
+                                  active=truthy(b["is_active"]) if "is_active" in b else True, changed=True)
+            continue
+        if "name" in b:
+            row["name"] = js_trim(b["name"])
+        if "price_cents" in b:
+            row["price"] = price_of(b["price_cents"])
+        if "is_active" in b:
+            row["active"] = truthy(b["is_active"])
+        row["changed"] = True
+    return {k: (v["name"], v["price"], v["active"], v["changed"]) for k, v in items.items()}

@@ -48,3 +48,10 @@ def test_cart_totals(spark, base):
     got = {r.cart_id: (r.store_id, r.line_count, r.units, r.total_cents,
                        [(x.sku, x.qty, x.price_cents) for x in r.lines]) for r in orders.cart_totals(spark, base).collect()}
     assert got == want
+
+
+def test_catalog_maintenance(spark, base):
+    want = brute.catalog_maintenance(base)
+    got = {(r.store_id, r.sku): (r.name, r.price_cents, r.is_active, r.changed)
+           for r in replay.catalog_maintenance(spark, base).collect()}
+    assert got == want
