@@ -238,3 +238,24 @@ def maintain_catalog(
     next_stock = stock.select("store_id", "sku", "qty", "updated_at").unionByName(new_stock)
     decisions = c.select("seq", "store_id", "sku", "op", "accepted", "reason")
     return nxt, next_stock, decisions
+
+
+def menu_with_fallback(menu: DataFrame, legacy: DataFrame, offline_stores: Sequence[str]) -> DataFrame:
+    """Serve unreachable stores the active legacy menu, every item available.
+
+    ``menu`` is the live menu (:func:`menu_availability`); ``legacy`` holds
+    (sku, name, price_cents, is_active).  Reachable stores keep their live
+    menu, even when it is empty; each listed store gets every active legacy
+    item instead.  Columns: store_id, sku, name, price_cents, available, source.
+    """
+    offline = list(offline_stores)
+    live = menu.where(~F.col("store_id").isin(offline) | F.col("store_id").isNull()).withColumn(
+        "source", F.lit("live")
+    )
+    if not offline:
+        return live
+    fallback = legacy.where(F.col("is_active") == F.lit(True)).select(
+        F.explode(F.array(*[F.lit(s) for s in offline])).alias("store_id"),
+        "sku", "name", "price_cents", F.lit(True).alias("available"), F.lit("legacy").alias("source"),
+    )
+    return live.unionByName(fallback)

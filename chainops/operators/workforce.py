@@ -356,3 +356,151 @@ def accepted_assignments(decisions: DataFrame) -> DataFrame:
         "shift_id", "user_id", F.lit(None).cast("timestamp").alias("created_at"),
     )
 
+
+
+# ---------------------------------------------------------------- shift upkeep
+
+DEFAULT_STORE = "store-001"
+DEFAULT_ROLE = "staff"
+
+
+def time_to_sec(c):
+    """'HH:MM' or 'HH:MM:SS' as seconds since midnight; null when missing or malformed.
+
+    Times are compared as seconds, so '9:00' and '10:00:00' mean what they say.
+    """
+    parts = F.split(F.col(c), ":")
+    h = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    s = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    ok = F.col(c).rlike(r"^\d{1,2}:\d{2}(:\d{2})?\z") & (m < 60) & (s < 60)
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
+def _time_rules(start: str, end: str, check_quarter_start, check_quarter_end):
+    return (
+        F.when(check_quarter_start & ~_quarter_ok(start), "times must be on quarter hours")
+        .when(check_quarter_end & ~_quarter_ok(end), "times must be on quarter hours")
+        .when(F.col(start) > LATEST_SEC, "start after 22:00")
+        .when(F.col(end) > LATEST_SEC, "end after 22:00")
+        .when(F.col(end) <= F.col(start), "end must be after start")
+    )
+
+
+def create_shifts(shifts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validate shift requests and add the accepted ones.
+
+    ``requests`` holds (request_id, store_id, date, start_time, end_time,
+    role_required, note), times as 'HH:MM[:SS]' text.  Checks in order: date
+    and times present; whole minutes on quarter hours (seconds ignored);
+    start by 22:00; end by 22:00; end after start.  Store defaults to
+    'store-001' and role to 'staff'.  Shift ids are derived from the request
+    id.  Returns (next shifts, accepted rows, rejects[request_id, reason]).
+    """
+    r = requests.withColumn("_s", time_to_sec("start_time")).withColumn("_e", time_to_sec("end_time"))
+    reason = F.when(F.col("date").isNull() | F.col("_s").isNull() | F.col("_e").isNull(),
+                    "date, start and end are required").otherwise(
+        _time_rules("_s", "_e", F.lit(True), F.lit(True)))
+    r = r.withColumn("reason", reason)
+    new = r.where(F.col("reason").isNull()).select(
+        F.sha2(F.concat(F.lit("shift|"), F.col("request_id").cast("string")), 256).alias("id"),
+        F.coalesce("store_id", F.lit(DEFAULT_STORE)).alias("store_id"), "date",
+        F.col("_s").cast("int").alias("start_sec"), F.col("_e").cast("int").alias("end_sec"),
+        F.coalesce("role_required", F.lit(DEFAULT_ROLE)).alias("role_required"), "note",
+        F.current_timestamp().alias("created_at"),
+    )
+    rejects = r.where(F.col("reason").isNotNull()).select("request_id", "reason")
+    return shifts.unionByName(new), new, rejects
+
+
+PATCH_FIELDS = ("date", "start_time", "end_time", "role_required", "note")
+
+
+def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge partial shift edits and re-check the time rules on the merged row.
+
+    ``patches`` holds (seq, shift_id, fields array<string>, date, start_time,
+    end_time, role_required, note); ``fields`` names the supplied keys, so a
+    supplied null is told apart from an absent key: null clears ``note`` and
+    is refused for the other fields.  Only the first patch of a shift is
+    applied in one batch; later ones are refused.  Checks: the shift exists;
+    supplied times are on quarter hours; end after start; 22:00 limits.
+    Overlaps with assignments are not rechecked.  Returns (next shifts,
+    decisions[seq, shift_id, accepted, reason]).
+    """
+    has = {f: F.array_contains(F.col("fields"), f) for f in PATCH_FIELDS}
+    first = patches.groupBy("shift_id").agg(F.min("seq").alias("_first"))
+    cur = shifts.select(F.col("id").alias("shift_id"), F.col("date").alias("c_date"),
+                        F.col("start_sec").alias("c_s"), F.col("end_sec").alias("c_e"),
+                        F.col("role_required").alias("c_role"), F.col("note").alias("c_note"), F.lit(True).alias("_known"))
+    p = patches.join(first, "shift_id", "left").join(cur, "shift_id", "left")
+    p = p.withColumn("_ps", time_to_sec("start_time")).withColumn("_pe", time_to_sec("end_time"))
+    p = p.withColumn("m_s", F.when(has["start_time"], F.col("_ps")).otherwise(F.col("c_s"))).withColumn(
+        "m_e", F.when(has["end_time"], F.col("_pe")).otherwise(F.col("c_e"))
+    )
+    null_field = (
+        (has["date"] & F.col("date").isNull())
+        | (has["start_time"] & F.col("_ps").isNull())
+        | (has["end_time"] & F.col("_pe").isNull())
+        | (has["role_required"] & F.col("role_required").isNull())
+    )
+    reason = (
+        F.when(F.col("_known").isNull(), "shift not found")
+        .when(F.col("seq") != F.col("_first"), "one edit per shift per batch")
+        .when(null_field, "invalid value")
+        .otherwise(_time_rules("m_s", "m_e", has["start_time"], has["end_time"]))
+    )
+    p = p.withColumn("reason", reason)
+    ok = p.where(F.col("reason").isNull()).select(
+        "shift_id",
+        F.when(has["date"], F.col("date")).otherwise(F.col("c_date")).alias("_date"),
+        F.col("m_s").cast("int").alias("_s"), F.col("m_e").cast("int").alias("_e"),
+        F.when(has["role_required"], F.col("role_required")).otherwise(F.col("c_role")).alias("_role"),
+        F.when(has["note"], F.col("note")).otherwise(F.col("c_note")).alias("_note"),
+        F.lit(True).alias("_patched"),
+    )
+    nxt = shifts.join(ok, F.col("id") == F.col("shift_id"), "left").select(
+        "id", "store_id",
+        F.when(F.col("_patched"), F.col("_date")).otherwise(F.col("date")).alias("date"),
+        F.when(F.col("_patched"), F.col("_s")).otherwise(F.col("start_sec")).alias("start_sec"),
+        F.when(F.col("_patched"), F.col("_e")).otherwise(F.col("end_sec")).alias("end_sec"),
+        F.when(F.col("_patched"), F.col("_role")).otherwise(F.col("role_required")).alias("role_required"),
+        F.when(F.col("_patched"), F.col("_note")).otherwise(F.col("note")).alias("note"),
+        "created_at",
+    )
+    decisions = p.select("seq", "shift_id", F.col("reason").isNull().alias("accepted"), "reason")
+    return nxt, decisions
+
+
+def remove_from_roster(
+    users: DataFrame, shifts: DataFrame, assignments: DataFrame, deletes: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Delete users, shifts or single assignments; users and shifts cascade to their assignments.
+
+    ``deletes`` holds (kind, key) with kind 'user', 'shift' or 'assignment'.
+    Each step is an anti join, so deletes of any size stream through.  Returns
+    (users, shifts, assignments, counts[kind, key, deleted]) where
+    ``deleted`` counts direct deletes (0 for unknown keys).
+    """
+    d = deletes.select("kind", "key").distinct()
+    du = d.where(F.col("kind") == "user").select(F.col("key").alias("id"))
+    ds = d.where(F.col("kind") == "shift").select(F.col("key").alias("id"))
+    da = d.where(F.col("kind") == "assignment").select(F.col("key").alias("id"))
+    next_users = users.join(du, "id", "left_anti")
+    next_shifts = shifts.join(ds, "id", "left_anti")
+    next_assign = (
+        assignments.join(da, "id", "left_anti")
+        .join(du.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+        .join(ds.withColumnRenamed("id", "shift_id"), "shift_id", "left_anti")
+    )
+    hit = (
+        users.join(du, "id", "left_semi").select("id", F.lit("user").alias("kind"))
+        .unionByName(shifts.join(ds, "id", "left_semi").select("id", F.lit("shift").alias("kind")))
+        .unionByName(assignments.join(da, "id", "left_semi").select("id", F.lit("assignment").alias("kind")))
+        .withColumnRenamed("id", "key")
+        .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = d.join(hit, ["kind", "key"], "left").select(
+        "kind", "key", F.coalesce("_n", F.lit(0)).cast("bigint").alias("deleted")
+    )
+    return next_users, next_shifts, next_assign, counts
