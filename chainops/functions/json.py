@@ -31,44 +31,48 @@ def with_parsed(df: DataFrame, text: str = "body") -> tuple[DataFrame, Column]:
     return df.withColumn(PARSED, parse(text)), F.col(PARSED)
 
 
-def field(v: Column, key: str) -> Column:
+def field(v, key: str) -> Column:
     """The value at ``$.key`` as a variant; SQL null when the key is absent."""
-    return F.try_variant_get(v, f"$.{key}", "variant")
+    return F.try_variant_get(raw(v), f"$.{key}", "variant")
 
 
-def json_type(v: Column, key: str) -> Column:
-    """JSON type name of ``$.key``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null),
-    OBJECT<...>, ARRAY<...>; SQL null when absent.  Uses the column made by
-    :func:`with_types` when there is one."""
-    if key in _TYPED.get(_name(v), ()):
-        return F.col(type_col(key))
-    return F.schema_of_variant(field(v, key))
-
+class Typed:
+    """A parsed JSON column together with per-key type-name columns computed once (see :func:`with_types`)."""
 
-_TYPED: dict[str, tuple[str, ...]] = {}
+    def __init__(self, v: Column, types: dict[str, Column]):
+        self.v = v
+        self.types = types
 
 
-def _name(v: Column) -> str:
-    return str(v)
+def raw(v) -> Column:
+    """The variant column behind ``v``."""
+    return v.v if isinstance(v, Typed) else v
 
 
 def type_col(key: str) -> str:
     return f"_jt_{key}"
 
 
-def with_types(df: DataFrame, v: Column, keys: tuple[str, ...]) -> DataFrame:
+def with_types(df: DataFrame, v: Column, keys: tuple[str, ...]) -> tuple[DataFrame, Typed]:
     """Add the JSON type name of each key as its own column, computed once per row.
 
-    Afterwards :func:`json_type` (and every helper built on it) reads those
-    columns for ``v`` instead of re-deriving the type in each expression.
+    The returned :class:`Typed` handle makes every helper here read those
+    columns instead of re-deriving a key's type in each expression.
     """
     out = df.select("*", *[F.schema_of_variant(field(v, k)).alias(type_col(k)) for k in keys])
-    _TYPED[_name(v)] = tuple(keys)
-    return out
+    return out, Typed(v, {k: F.col(type_col(k)) for k in keys})
+
+
+def json_type(v, key: str) -> Column:
+    """JSON type name of ``$.key``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null),
+    OBJECT<...>, ARRAY<...>; SQL null when absent."""
+    if isinstance(v, Typed) and key in v.types:
+        return v.types[key]
+    return F.schema_of_variant(field(raw(v), key))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(raw(v)).startswith("OBJECT"), F.lit(False))
 
 
 def present(v: Column, key: str) -> Column:
@@ -88,26 +92,26 @@ def is_number(v: Column, key: str) -> Column:
 
 def whole_number(v: Column, key: str) -> Column:
     """``$.key`` as BIGINT when it is a finite JSON number without a fraction, else null."""
-    d = F.try_variant_get(v, f"$.{key}", "double")
+    d = F.try_variant_get(raw(v), f"$.{key}", "double")
     ok = is_number(v, key) & ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    return F.when(ok, F.try_variant_get(v, f"$.{key}", "decimal(38,0)").cast("bigint"))
+    return F.when(ok, F.try_variant_get(raw(v), f"$.{key}", "decimal(38,0)").cast("bigint"))
 
 
 def string_value(v: Column, key: str) -> Column:
     """``$.key`` when it is a JSON string, else null."""
-    return F.when(json_type(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+    return F.when(json_type(v, key) == "STRING", F.try_variant_get(raw(v), f"$.{key}", "string"))
 
 
 def bool_value(v: Column, key: str) -> Column:
     """``$.key`` when it is a JSON boolean, else null."""
-    return F.when(json_type(v, key) == "BOOLEAN", F.try_variant_get(v, f"$.{key}", "boolean"))
+    return F.when(json_type(v, key) == "BOOLEAN", F.try_variant_get(raw(v), f"$.{key}", "boolean"))
 
 
 def falsy_flag(v: Column, key: str) -> Column:
     """``$.key`` reads as false: false, null or 0."""
     t = json_type(v, key)
     return (
-        ((t == "BOOLEAN") & ~F.try_variant_get(v, f"$.{key}", "boolean"))
+        ((t == "BOOLEAN") & ~F.try_variant_get(raw(v), f"$.{key}", "boolean"))
         | (t == "VOID")
-        | (is_number(v, key) & (F.try_variant_get(v, f"$.{key}", "double") == 0))
+        | (is_number(v, key) & (F.try_variant_get(raw(v), f"$.{key}", "double") == 0))
     )
