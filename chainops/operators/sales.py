@@ -79,11 +79,13 @@ def sales_by_store(
     """Paid sales on a dense store × bucket grid.
 
     Stores are those with an order of any status in the range, plus
-    ``always``.  One scan feeds both the store list and the paid totals: rows
-    in range are reduced to (store, bucket, paid count, paid revenue) with a
-    map-side partial aggregate, and the grid is generated per store with
-    ``explode(sequence(...))`` rather than a join.
-    Columns: store_id, bucket, orders, revenue_cents.
+    ``always``.  The plan is one linear pass: rows in range are reduced to
+    (store, bucket, paid count, paid revenue) with a map-side partial
+    aggregate, each store's buckets are gathered into one small array (at most
+    one entry per bucket of the range), the ``always`` stores are added, and
+    the dense grid is generated per store with ``explode(sequence(...))`` and
+    filled by looking buckets up in that array.  No join, and the fact table
+    is read once.  Columns: store_id, bucket, orders, revenue_cents.
     """
     _check_period(period)
     is_paid = F.col("status") == PAID
@@ -96,15 +98,28 @@ def sales_by_store(
         )
     )
     spark = orders.sparkSession
-    stores = agg.select("store_id").unionByName(
-        spark.createDataFrame([(s,) for s in always], "store_id string")
-    ).distinct()
-    grid = stores.select("store_id", F.explode(bucket_sequence(start.date(), end.date(), period)).alias("bucket"))
-    return grid.join(agg, ["store_id", "bucket"], "left").select(
+    entry = "struct<bucket:date,orders:bigint,revenue_cents:bigint>"
+    per_store = agg.groupBy("store_id").agg(
+        F.collect_list(F.struct("bucket", F.col("orders").cast("bigint").alias("orders"),
+                                F.col("revenue_cents").cast("bigint").alias("revenue_cents"))).alias("got")
+    )
+    extra = spark.createDataFrame([(s,) for s in always], "store_id string").select(
+        "store_id", F.array().cast(f"array<{entry}>").alias("got")
+    )
+    stores = per_store.unionByName(extra).groupBy("store_id").agg(F.flatten(F.collect_list("got")).alias("got"))
+    found = F.map_from_entries(
+        F.transform("got", lambda e: F.struct(e["bucket"], F.struct(e["orders"], e["revenue_cents"])))
+    )
+    grid = stores.select(
+        "store_id", found.alias("found"),
+        F.explode(bucket_sequence(start.date(), end.date(), period)).alias("bucket"),
+    )
+    hit = F.element_at(F.col("found"), F.col("bucket"))
+    return grid.select(
         "store_id",
         "bucket",
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("revenue_cents", F.lit(0)).cast("bigint").alias("revenue_cents"),
+        F.coalesce(hit["orders"], F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(hit["revenue_cents"], F.lit(0)).cast("bigint").alias("revenue_cents"),
     )
 
 
@@ -154,22 +169,23 @@ def trailing_sales(
 def sales_totals(report: DataFrame) -> DataFrame:
     """Per-store totals of a by-store report plus exactly one grand-total row.
 
-    The grand total is a global aggregate, which yields one row even for an
-    empty report (a rollup would yield none).
+    One ``rollup`` reads the report once and yields the store rows and the
+    total; a rollup of no rows yields no total, so a zero total row is added
+    and merged in a second aggregate over at most (stores + 2) rows.
     Columns: store_id (null on the total), is_total, orders, revenue_cents.
     """
-    per_store = report.groupBy("store_id").agg(
-        F.lit(False).alias("is_total"),
+    rolled = report.rollup("store_id").agg(
+        (F.grouping("store_id") == 1).alias("is_total"),
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("revenue_cents").cast("bigint").alias("revenue_cents"),
     )
-    total = report.agg(
-        F.lit(None).cast("string").alias("store_id"),
-        F.lit(True).alias("is_total"),
+    zero = report.sparkSession.createDataFrame(
+        [(None, True, 0, 0)], "store_id string, is_total boolean, orders bigint, revenue_cents bigint"
+    )
+    return rolled.unionByName(zero).groupBy("store_id", "is_total").agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
     )
-    return per_store.unionByName(total)
 
 
 def nest_sales_by_store(report: DataFrame) -> DataFrame:

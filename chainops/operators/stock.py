@@ -206,20 +206,15 @@ def stock_cover_days(
     )
 
 
-def _empty_gate(target: DataFrame) -> DataFrame:
-    """A one-column frame with one row when ``target`` has any row, else none (bounded by limit 1)."""
-    return target.select(F.lit(1).alias("_gate")).limit(1)
-
-
 def split_legacy_stock(legacy: DataFrame, central: DataFrame, mirror: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Migrate a legacy single stock table into head-office stock and the store mirror.
 
     ``legacy`` holds (id, location, sku, qty).  Location 'central' or null
     goes to head office, 'store-…' to the mirror (store = location), anything
     else is dropped.  A duplicate key keeps the row with the lowest id and is
-    not summed.  Each target is filled only when it is empty; the emptiness
-    test is an anti join against at most one row of the target, so nothing
-    is counted on the driver.  Returns (next_central, next_mirror).
+    not summed.  Each target is filled only when it is empty; emptiness is
+    checked with ``isEmpty()``, which reads at most one row of the target.
+    Returns (next_central, next_mirror).
     """
     loc = F.col("location")
     to_central = legacy.where(loc.isNull() | (loc == CENTRAL))
@@ -230,8 +225,10 @@ def split_legacy_stock(legacy: DataFrame, central: DataFrame, mirror: DataFrame)
     m_rows = to_mirror.groupBy(loc.alias("store_id"), "sku").agg(F.min(F.struct("id", "qty")).alias("w")).select(
         "store_id", "sku", F.col("w.qty").alias("qty"), F.current_timestamp().alias("snapshot_ts")
     )
-    fill_c = c_rows.withColumn("_gate", F.lit(1)).join(_empty_gate(central), "_gate", "left_anti").drop("_gate")
-    fill_m = m_rows.withColumn("_gate", F.lit(1)).join(_empty_gate(mirror), "_gate", "left_anti").drop("_gate")
-    next_central = central.select("sku", "qty", "is_active", "updated_at").unionByName(fill_c)
-    next_mirror = mirror.select("store_id", "sku", "qty", "snapshot_ts").unionByName(fill_m)
+    next_central = central.select("sku", "qty", "is_active", "updated_at")
+    if central.isEmpty():
+        next_central = next_central.unionByName(c_rows)
+    next_mirror = mirror.select("store_id", "sku", "qty", "snapshot_ts")
+    if mirror.isEmpty():
+        next_mirror = next_mirror.unionByName(m_rows)
     return next_central, next_mirror
