@@ -200,8 +200,8 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
     """Pull store outbox events into head-office orders continuously.
 
     Per micro-batch: events are parsed (raw payload kept), their delivery
-    status and last error go to a replayable error table, valid events are
-    appended to the event log, and orders that are new against head office
+    status and last error go to a replayable error table, every parsed event
+    is appended to the event log, and orders that are new against head office
     and everything imported so far are appended with their lines.  Cancels
     are kept even when they arrive before their create, so the status view
     (:func:`central_orders_view`) does not depend on arrival order.
@@ -213,7 +213,7 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
         parsed = sync_ops.parse_events(sync_ops.distinct_events(batch)).persist()
         try:
             sync.status.append(sync_ops.delivery_status(parsed), batch_id)
-            sync.events.append(parsed.where(F.col("error").isNull()), batch_id)
+            sync.events.append(parsed, batch_id)
             earlier = sync.imported.read().select("store_id", "store_order_id", F.col("source_event_id"))
             held = central.select("store_id", "store_order_id", "source_event_id").unionByName(earlier)
             fresh = sync_ops.new_orders(sync_ops.winning_creates(parsed), held)
@@ -295,7 +295,7 @@ def sales_board(events: DataFrame) -> DataFrame:
 def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True):
     """Keep the live sales board current from the outbox stream.
 
-    Valid events are appended to an event log per batch; the board is then
+    Parsed events are appended to an event log per batch; the board is then
     recomputed for the (store, day) cells that the batch touched and
     published as a new version with the other cells carried over.
     """
@@ -304,7 +304,8 @@ def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True)
     board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)).where(F.col("error").isNull()), batch_id)
+        # Every parsed event is logged with its error (raw payload kept); readers fold validity in.
+        log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)), batch_id)
         parsed = spark.read.schema(log.schema).parquet(f"{log.root}/batch={batch_id:012d}")
         everything = log.read()
         touched_keys = parsed.where(F.col("store_order_id").isNotNull()).select("store_id", "store_order_id").distinct()
