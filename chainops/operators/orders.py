@@ -386,3 +386,27 @@ def cart_totals(commands: DataFrame, catalog: DataFrame, stock: DataFrame) -> Da
         F.coalesce("total_cents", F.lit(0)).cast("bigint").alias("total_cents"),
         F.coalesce("lines", empty).alias("lines"),
     )
+
+
+def category_sales_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Paid units and revenue per store, menu tab and UTC month of the order.
+
+    Lines of paid orders are joined to their order's month (the join is on
+    the order key, each line matching at most one order), then reduced with a
+    partial aggregate per (store, tab, month).
+    """
+    from chainops.functions.time import bucket_of
+    from chainops.operators.catalog import category_of
+
+    paid = orders.where((F.col("status") == PAID) & F.col("created_at").isNotNull()).select(
+        "store_id", F.col("id").alias("order_id"), bucket_of("created_at", "month").alias("month")
+    )
+    return (
+        lines.join(paid, ["store_id", "order_id"])
+        .groupBy("store_id", category_of().alias("category"), "month")
+        .agg(
+            F.countDistinct("order_id").alias("orders"),
+            F.sum("qty").cast("bigint").alias("units"),
+            F.sum(F.col("qty") * F.col("price_cents")).cast("bigint").alias("revenue_cents"),
+        )
+    )

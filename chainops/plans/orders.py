@@ -93,6 +93,11 @@ def cart_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def category_sales_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid units and revenue per store, menu tab and month, from store order lines."""
+    return ops.category_sales_by_month(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "shop_order_lines"))
+
+
 # Reference SQL: looked-up orders of payment requests with their lines.
 ORDER_DETAILS_SQL = """
 WITH ids AS (SELECT DISTINCT target AS id FROM command_log WHERE op = 'pay' AND target IS NOT NULL),
@@ -234,3 +239,16 @@ FROM (
   FROM r LEFT JOIN o ON o.seq = r.seq
 )
 """
+# Reference SQL: paid units and revenue per store, menu tab and month.
+CATEGORY_SALES_MONTHLY_SQL = """
+SELECT l.store_id, CASE
+  WHEN starts_with(l.sku, 'SUSHI-') THEN 'Sushi' WHEN starts_with(l.sku, 'ROLL-') THEN 'Rolls'
+  WHEN starts_with(l.sku, 'SOUP-') THEN 'Soup' WHEN starts_with(l.sku, 'DRINK-') THEN 'Drinks'
+  ELSE 'All' END AS category,
+  CAST(date_trunc('month', o.created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+  COUNT(DISTINCT l.order_id) AS orders, CAST(SUM(l.qty) AS BIGINT) AS units,
+  CAST(SUM(l.qty * l.price_cents) AS BIGINT) AS revenue_cents
+FROM shop_order_lines l JOIN shop_orders o ON o.store_id = l.store_id AND o.id = l.order_id
+WHERE o.status = 'PAID' AND o.created_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""

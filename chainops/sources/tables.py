@@ -9,6 +9,7 @@ cents and quantities are whole units (``LongType``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMA_DDL: dict[str, str] = {
@@ -72,3 +73,65 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
+
+
+def read_store_exports(spark: SparkSession, exports: dict[str, str], name: str) -> DataFrame:
+    """One table read from several stores' own exports and unioned, tagged with ``store_id``.
+
+    ``exports`` maps a store id to the folder holding that store's export.
+    A store database knows only itself, so its rows may lack ``store_id`` or
+    carry a stale one; the tag from the mapping wins.  Each export is read
+    with the declared schema, so pruning and pushdown apply per store.
+    """
+    schema = schema_of(name)
+    parts = []
+    for store_id, base_dir in sorted(exports.items()):
+        df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+        if "store_id" in schema.names:
+            df = df.withColumn("store_id", F.lit(store_id))
+        parts.append(df)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    store_id: str | None = None,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read an operational table straight from a store's database over JDBC.
+
+    With ``partition_column`` and ``bounds`` the read is split into
+    ``num_partitions`` range queries that run in parallel.  Columns are cast
+    to the declared schema of ``name`` and the rows tagged with ``store_id``
+    when given.  The driver jar for the database must be on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column and bounds:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(bounds[0]))
+            .option("upperBound", str(bounds[1]))
+            .option("numPartitions", str(num_partitions))
+        )
+    raw = reader.load()
+    schema = schema_of(name)
+    cols = []
+    for field in schema.fields:
+        if field.name == "store_id" and store_id is not None:
+            cols.append(F.lit(store_id).alias("store_id"))
+        elif field.name in raw.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

@@ -147,3 +147,17 @@ def test_catalog_conform_reasons(spark):
     assert got == {(" ", "blank_sku"), ("A ", "untrimmed_sku"), ("B", "duplicate_sku"), ("B ", "untrimmed_sku"),
                    ("C", "bad_name"), ("D", "bad_price"), ("E", "null_active")}
     assert [r.sku for r in clean.collect()] == ["F"]
+
+
+def test_store_exports_are_tagged_with_their_store(spark, tmp_path):
+    from chainops.sources.tables import read_store_exports
+
+    for store, qty in (("store-a", 1), ("store-b", 2)):
+        folder = tmp_path / store
+        folder.mkdir()
+        # One store's own export; its rows carry a stale store id.
+        spark.createDataFrame([("stale", "A", qty, None)], schema_of("live_stock")).write.parquet(
+            str(folder / "live_stock.parquet"))
+    df = read_store_exports(spark, {"store-a": str(tmp_path / "store-a"), "store-b": str(tmp_path / "store-b")},
+                            "live_stock")
+    assert sorted((r.store_id, r.qty) for r in df.collect()) == [("store-a", 1), ("store-b", 2)]
