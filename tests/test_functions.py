@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chainops.functions import json as J
 from chainops.functions.text import has_outer_ws, trim_ws, valid_item_name

@@ -1,6 +1,5 @@
 """Properties that must hold between operators, on real tables and on generated request sequences."""
 
-import os
 
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st

@@ -1,7 +1,6 @@
 """Streams split into micro-batches and restarted end where the batch plans end."""
 
 import os
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
