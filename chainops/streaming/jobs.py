@@ -290,13 +290,107 @@ def sales_board(events: DataFrame) -> DataFrame:
     )
 
 
-def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True):
-    """Keep the live sales board current from the outbox stream.
+BOARD_DELTA_SCHEMA = DDL("store_id STRING, day INT, orders BIGINT, revenue_cents BIGINT")
+_BOARD_STATE = (
+    "w_store string, w_id long, w_total long, w_day int, has_w boolean, c_id long, has_c boolean, "
+    "live boolean, l_day int, l_total long"
+)
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and v != v) else v
 
-    Parsed events are appended to an event log per batch; the board is then
-    recomputed for the (store, day) cells that the batch touched and
-    published as a new version with the other cells carried over.
+
+def _board_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one order's events of this micro-batch into its state and emit board deltas.
+
+    State: the winning create so far (smallest (emitting store, event id)),
+    the newest cancel id, and the contribution last put on the board.  The
+    output is at most two rows: the old contribution taken off and the new
+    one put on, so each batch touches only the orders it carries.
     """
+    parts = list(batches)
+    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if state.exists:
+        w_store, w_id, w_total, w_day, has_w, c_id, has_c, live, l_day, l_total = state.get
+    else:
+        w_store = w_id = w_total = w_day = c_id = l_day = l_total = None
+        has_w = has_c = live = False
+    for topic, error, es, eid, total, day in zip(
+        frame["topic"].values, frame["error"].values, frame["event_store_id"].values, frame["event_id"].values,
+        frame["total_cents"].values, frame["day"].values,
+    ):
+        if _none(error) is not None:
+            continue
+        if topic == sync_ops.CREATED:
+            cand = (es, int(eid))
+            if not has_w or cand < (w_store, w_id):
+                w_store, w_id, w_total, w_day, has_w = cand[0], cand[1], int(total), _none(day), True
+        elif not has_c or int(eid) > c_id:
+            c_id, has_c = int(eid), True
+    now_live = has_w and w_day is not None and (not has_c or c_id <= w_id)
+    out = []
+    if live and not (now_live and l_day == w_day and l_total == w_total):
+        out.append({"store_id": key[0], "day": int(l_day), "orders": -1, "revenue_cents": -int(l_total)})
+    if now_live and not (live and l_day == w_day and l_total == w_total):
+        out.append({"store_id": key[0], "day": int(w_day), "orders": 1, "revenue_cents": int(w_total)})
+    if now_live:
+        live, l_day, l_total = True, int(w_day), int(w_total)
+    else:
+        live, l_day, l_total = False, None, None
+    state.update((w_store, w_id, w_total, None if w_day is None else int(w_day), has_w, c_id, has_c, live, l_day,
+                  l_total))
+    if out:
+        yield pd.DataFrame(out, columns=["store_id", "day", "orders", "revenue_cents"])
+
+
+def _board_by_state(outbox: DataFrame, root: str, available_now: bool):
+    """Board from per-order keyed state (see :func:`sales_board_stream`).
+
+    Events are parsed and grouped by order (store, store_order_id; a keyless
+    create is its own order).  ``applyInPandasWithState`` keeps each order's
+    winning create, newest cancel and current board contribution in Spark's
+    state store, so a late earlier create, a repeated event or a cancel that
+    arrives before its create is applied whenever it comes, and each batch
+    emits only +/- deltas for the orders it carries.  The deltas are summed
+    per (store, day) and merged into the previous board version, which is
+    bounded by stores × days.  State grows with the number of orders; give
+    large deployments the RocksDB state store provider.
+    """
+    spark = outbox.sparkSession
+    ship_code(spark)
+    board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
+    parsed = sync_ops.parse_events(outbox.where(F.col("topic").isin(sync_ops.CREATED, sync_ops.CANCELLED_TOPIC)))
+    group = F.when(F.col("store_order_id").isNotNull(), F.col("store_order_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("event_store_id"), F.lit("\u0000"), F.col("event_id").cast("string"))
+    )
+    events = parsed.select(
+        "store_id", group.alias("order_key"), "topic", "error", "event_store_id", "event_id", "total_cents",
+        F.unix_date(utc_date("created_at")).alias("day"),
+    )
+    deltas = events.groupBy("store_id", "order_key").applyInPandasWithState(
+        _board_step, str(BOARD_DELTA_SCHEMA), _BOARD_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        staged = stage_batch(updates, f"{root.rstrip('/')}/_deltas", batch_id, BOARD_DELTA_SCHEMA)
+        delta = staged.groupBy("store_id", F.date_from_unix_date("day").alias("day")).agg(
+            F.sum("orders").alias("_do"), F.sum("revenue_cents").alias("_dr")
+        )
+        prev = board.read_or_empty(before=batch_id)
+        merged = prev.join(delta, ["store_id", "day"], "full_outer").select(
+            "store_id", "day",
+            (F.coalesce("orders", F.lit(0)) + F.coalesce("_do", F.lit(0))).cast("bigint").alias("orders"),
+            (F.coalesce("revenue_cents", F.lit(0)) + F.coalesce("_dr", F.lit(0))).cast("bigint").alias("revenue_cents"),
+        ).where(F.col("orders") != 0)
+        board.publish(merged, batch_id)
+
+    return _run(deltas.writeStream.outputMode("update").foreachBatch(publish), f"{root.rstrip('/')}/_checkpoint",
+                available_now)
+
+
+def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool):
+    """Board by recomputing touched cells from the event log (see :func:`sales_board_stream`)."""
     spark = outbox.sparkSession
     log = AppendLog(spark, f"{root.rstrip('/')}/events", PARSED_SCHEMA)
     board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
@@ -325,5 +419,24 @@ def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True)
     return _run(outbox.writeStream.foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", available_now)
 
 
+def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True, keyed_state: bool = False):
+    """Keep the live sales board current from the outbox stream.
+
+    Two ways to the same final board:
+
+    - ``keyed_state=True``, for long-running streams: each order's winning
+      create, newest cancel and board contribution live in Spark's state
+      store, and a batch emits +/- deltas for the orders it carries, so the
+      work per batch follows the batch, not the history.
+    - ``keyed_state=False``, for bounded catch-up runs: parsed events are
+      appended to an event log and the (store, day) cells a batch touched are
+      recomputed from the log.  With one large batch this avoids a Python
+      call per order.
+    """
+    if keyed_state:
+        return _board_by_state(outbox, root, available_now)
+    return _board_by_recompute(outbox, root, available_now)
+
+
 def sales_day(c: str):
     return utc_date(c)

@@ -110,15 +110,16 @@ def test_order_sync_stream_split_restart_and_rerun(spark, sf_dir, tmp_path):
         "store_id", "id").distinct().count()
 
 
-def test_sales_board_stream_equals_batch(spark, sf_dir, tmp_path):
+@pytest.mark.parametrize("keyed_state", [False, True])
+def test_sales_board_stream_equals_batch(spark, sf_dir, tmp_path, keyed_state):
     from chainops.operators import sync as sync_ops
 
     parts = split_table(sf_dir, str(tmp_path), "outbox_events", 5, shuffle=True)
     root = str(tmp_path / "board")
     write_parts(parts[:3])
-    jobs.sales_board_stream(stream_table(spark, str(tmp_path), "outbox_events", 1), root)
+    jobs.sales_board_stream(stream_table(spark, str(tmp_path), "outbox_events", 1), root, keyed_state=keyed_state)
     write_parts(parts[3:])
-    jobs.sales_board_stream(stream_table(spark, str(tmp_path), "outbox_events", 1), root)
+    jobs.sales_board_stream(stream_table(spark, str(tmp_path), "outbox_events", 1), root, keyed_state=keyed_state)
     got = VersionedTable(spark, f"{root}/board", jobs.BOARD_SCHEMA).read()
     events = sync_ops.parse_events(sync_ops.distinct_events(read_table(spark, sf_dir, "outbox_events")))
     assert rows_of_spark(got) == rows_of_spark(jobs.sales_board(events))
