@@ -96,3 +96,48 @@ def test_pay_then_refund_restores_stock(spark, lines, qa, qb):
         need[sku] = need.get(sku, 0) + q
     payable = all(s in ("A", "B") and {"A": qa, "B": qb}[s] >= q for s, q in need.items())
     assert dec == {1: payable, 2: payable}
+
+
+hq_step = st.one_of(
+    st.tuples(st.just("hq_set"), st.integers(-5, 50), st.none()),
+    st.tuples(st.just("hq_adjust"), st.integers(-60, 60), st.none()),
+    st.tuples(st.just("hq_issue"), st.integers(-1, 40), st.none()),
+    st.tuples(st.just("hq_active"), st.none(), st.booleans()),
+    st.tuples(st.just("hq_create"), st.integers(0, 30), st.booleans()),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(hq_step, min_size=1, max_size=20), st.one_of(st.none(), st.tuples(st.integers(0, 50), st.booleans())))
+def test_hq_fold_matches_sequential_walk(spark, steps, opening):
+    rows = [] if opening is None else [("A", opening[0], opening[1], None)]
+    central = spark.createDataFrame(rows, schema_of("hq_stock"))
+    reqs = []
+    for i, (op, v, flag) in enumerate(steps):
+        bad = (op in ("hq_set", "hq_create") and v < 0) or (op == "hq_issue" and v <= 0)
+        reqs.append((i, None, "A", op, v, None, flag, None, "store-001", None, "invalid value" if bad else None, flag))
+    req = spark.createDataFrame(
+        reqs, "seq bigint, ts timestamp, sku string, op string, value bigint, has_flag boolean, flag_bool boolean, "
+              "flag_falsy boolean, dest string, note string, pre string, flag boolean")
+    got = {r.sku: (r.qty, r.is_active, r.accepted, r.refused)
+           for r in replay.hq_stock_result(replay.replay_hq_stock(central, req)).collect()}
+    qty, active = (opening if opening else (None, None))
+    acc = ref = 0
+    for op, v, flag in steps:
+        ok = False
+        if op == "hq_set" and v >= 0:
+            active = True if qty is None else active
+            qty, ok = v, True
+        elif op == "hq_adjust" and (qty or 0) + v >= 0:
+            active = True if qty is None else active
+            qty, ok = (qty or 0) + v, True
+        elif op == "hq_issue" and v > 0 and qty is not None and qty >= v:
+            qty, ok = qty - v, True
+        elif op == "hq_active" and qty is not None:
+            active, ok = flag, True
+        elif op == "hq_create" and qty is None:
+            qty, active, ok = v, flag, True
+        acc += ok
+        ref += not ok
+    want = {} if qty is None else {"A": (qty, active, acc, ref)}
+    assert got == want
