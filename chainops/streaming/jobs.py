@@ -89,7 +89,10 @@ def mirror_stream(
 
 def _stock_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one (store, sku)'s requests of this micro-batch onto its stored state."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    parts = list(batches)
+    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(frame) > 1:
+        frame = frame.sort_values("seq", kind="stable")
     if state.exists:
         qty, has_row, acc, ref, last_seq = state.get
         qty = None if not has_row else int(qty)
@@ -98,13 +101,14 @@ def _stock_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         qty = int(opening.iloc[0]) if len(opening) else None
         acc = ref = 0
         last_seq = None
-    for r in frame.itertuples(index=False):
-        seq = int(r.seq)
-        reason = r.pre if isinstance(r.pre, str) else None
+    for seq, op, pre, value in zip(frame["seq"].values, frame["op"].values, frame["pre"].values,
+                                   frame["value"].values):
+        seq = int(seq)
+        reason = pre if isinstance(pre, str) else None
         if reason is None and last_seq is not None and seq <= last_seq:
             reason = "already applied"
         if reason is None:
-            nxt = replay_ops._store_step_value(r.op, qty, int(r.value))
+            nxt = replay_ops._store_step_value(op, qty, int(value))
             if nxt is None:
                 reason = "out of range"
             else:
