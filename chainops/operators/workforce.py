@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -301,7 +300,7 @@ def unstaffed_shifts(shifts: DataFrame, assignments: DataFrame, users: DataFrame
     )
 
 
-def _assign_step(rows_: Iterator[SimpleNamespace]) -> Iterator[dict]:
+def _assign_step(rows_: Iterator[tuple]) -> Iterator[dict]:
     def decide():
         key, taken = None, []
         for r in rows_:
