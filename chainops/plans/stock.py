@@ -42,6 +42,33 @@ def export_inventory_csv(drift_named: DataFrame, path: str) -> bool:
     return write_csv(out, path)
 
 
+def inventory_view_rows(view: str, central: DataFrame | None = None, live: DataFrame | None = None,
+                        catalog: DataFrame | None = None, store_id: str | None = None) -> DataFrame:
+    """Rows of the head-office or store stock export, all text: sku, name, then the quantity.
+
+    ``view`` 'central' lists head-office stock (``qty_central``); 'store'
+    lists one store's live stock (``qty_store``).  Names come from the
+    store's active catalog items ('' when unknown or inactive).  The drift
+    view is :func:`export_inventory_csv`.
+    """
+    if view == "central":
+        names = (catalog.where(F.col("is_active") == F.lit(True)).groupBy("sku").agg(F.min("name").alias("_n"))
+                 if catalog is not None else None)
+        rows = central.select("sku", F.col("qty").cast("string").alias("qty_central"))
+    elif view == "store":
+        names = (catalog.where((F.col("is_active") == F.lit(True)) & (F.col("store_id") == store_id))
+                 .select("sku", F.col("name").alias("_n")) if catalog is not None else None)
+        rows = live.where(F.col("store_id") == store_id).select("sku", F.col("qty").cast("string").alias("qty_store"))
+    else:
+        raise ValueError("view must be 'central' or 'store'")
+    if names is not None:
+        rows = rows.join(names, "sku", "left")
+    else:
+        rows = rows.withColumn("_n", F.lit(None).cast("string"))
+    qty = rows.columns[1]
+    return rows.select("sku", F.coalesce("_n", F.lit("")).alias("name"), qty)
+
+
 def inventory_compare_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export items whose mirrored and live stock disagree, with names; return the file's rows."""
     drift = ops.stock_drift(_mirror(spark, base_dir), read_table(spark, base_dir, "live_stock"))

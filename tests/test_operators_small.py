@@ -161,3 +161,20 @@ def test_store_exports_are_tagged_with_their_store(spark, tmp_path):
     df = read_store_exports(spark, {"store-a": str(tmp_path / "store-a"), "store-b": str(tmp_path / "store-b")},
                             "live_stock")
     assert sorted((r.store_id, r.qty) for r in df.collect()) == [("store-a", 1), ("store-b", 2)]
+
+
+def test_inventory_views_for_export(spark, tmp_path):
+    from chainops.plans.stock import inventory_view_rows
+    from chainops.sources.csv import write_csv
+
+    central = spark.createDataFrame([("A", 5, True, None), ("B", 0, False, None)], schema_of("hq_stock"))
+    live = spark.createDataFrame([("s1", "A", 3, None), ("s2", "A", 9, None)], schema_of("live_stock"))
+    cat = spark.createDataFrame([("s1", "A", " Roll, spicy ", 1, True, None)], schema_of("catalog_items"))
+    c = {(r.sku, r.name, r.qty_central) for r in inventory_view_rows("central", central=central, catalog=cat).collect()}
+    assert c == {("A", " Roll, spicy ", "5"), ("B", "", "0")}
+    s = inventory_view_rows("store", live=live, catalog=cat, store_id="s1")
+    assert [(r.sku, r.name, r.qty_store) for r in s.collect()] == [("A", " Roll, spicy ", "3")]
+    path = str(tmp_path / "store")
+    assert write_csv(s, path)
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert 'A," Roll, spicy ",3' in text
