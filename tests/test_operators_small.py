@@ -178,3 +178,24 @@ def test_inventory_views_for_export(spark, tmp_path):
     assert write_csv(s, path)
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert 'A," Roll, spicy ",3' in text
+
+
+def test_conform_table_rules_on_odd_rows(spark, data_root):
+    from chainops.operators.conform import conform_table
+    from chainops.sources.tables import read_table
+
+    base = os.path.join(data_root, "odd")
+    lines = read_table(spark, base, "shop_order_lines")
+    orders = read_table(spark, base, "shop_orders")
+    clean, rejects = conform_table(lines, "shop_order_lines", {"shop_orders": orders})
+    assert clean.count() + rejects.count() == lines.count()
+    assert rejects.where("reason is null").count() == 0
+    # Rows missing a column get its default; a null guest flag defaults to true.
+    partial = spark.createDataFrame([("s1", "o1", 5, "PAID", None)],
+                                    "store_id string, id string, total_cents bigint, status string, created_at timestamp")
+    c, r = conform_table(partial, "shop_orders")
+    assert r.collect()[0].reason == "null_created_at"
+    ok = spark.createDataFrame([("s1", "o2", 5, "PAID", utc(2025, 1, 1))],
+                               "store_id string, id string, total_cents bigint, status string, created_at timestamp")
+    row = conform_table(ok, "shop_orders")[0].collect()[0]
+    assert row.is_guest is True and row.customer_id is None
