@@ -394,22 +394,31 @@ def create_shifts(shifts: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     and times present; whole minutes on quarter hours (seconds ignored);
     start by 22:00; end by 22:00; end after start.  Store defaults to
     'store-001' and role to 'staff'.  Shift ids are derived from the request
-    id.  Returns (next shifts, accepted rows, rejects[request_id, reason]).
+    id.  Returns (next shifts, accepted rows, decisions).  ``decisions`` has
+    one row per request (request_id, accepted, reason and the new shift's
+    columns, null when refused) and is built in one projection, without a
+    filter for Catalyst to push into the time parsing.
     """
     r = requests.withColumn("_s", time_to_sec("start_time")).withColumn("_e", time_to_sec("end_time"))
     reason = F.when(F.col("date").isNull() | F.col("_s").isNull() | F.col("_e").isNull(),
                     "date, start and end are required").otherwise(
         _time_rules("_s", "_e", F.lit(True), F.lit(True)))
     r = r.withColumn("reason", reason)
-    new = r.where(F.col("reason").isNull()).select(
-        F.sha2(F.concat(F.lit("shift|"), F.col("request_id").cast("string")), 256).alias("id"),
-        F.coalesce("store_id", F.lit(DEFAULT_STORE)).alias("store_id"), "date",
-        F.col("_s").cast("int").alias("start_sec"), F.col("_e").cast("int").alias("end_sec"),
-        F.coalesce("role_required", F.lit(DEFAULT_ROLE)).alias("role_required"), "note",
+    ok = F.col("reason").isNull()
+    decisions = r.select(
+        "request_id", ok.alias("accepted"), "reason",
+        F.when(ok, F.sha2(F.concat(F.lit("shift|"), F.col("request_id").cast("string")), 256)).alias("id"),
+        F.when(ok, F.coalesce("store_id", F.lit(DEFAULT_STORE))).alias("store_id"),
+        F.when(ok, F.col("date")).alias("date"),
+        F.when(ok, F.col("_s")).cast("int").alias("start_sec"), F.when(ok, F.col("_e")).cast("int").alias("end_sec"),
+        F.when(ok, F.coalesce("role_required", F.lit(DEFAULT_ROLE))).alias("role_required"),
+        F.when(ok, F.col("note")).alias("note"),
+    )
+    new = decisions.where("accepted").select(
+        "id", "store_id", "date", "start_sec", "end_sec", "role_required", "note",
         F.current_timestamp().alias("created_at"),
     )
-    rejects = r.where(F.col("reason").isNotNull()).select("request_id", "reason")
-    return shifts.unionByName(new), new, rejects
+    return shifts.unionByName(new), new, decisions
 
 
 PATCH_FIELDS = ("date", "start_time", "end_time", "role_required", "note")
