@@ -108,7 +108,7 @@ def _stock_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         if reason is None and last_seq is not None and seq <= last_seq:
             reason = "already applied"
         if reason is None:
-            nxt = replay_ops._store_step_value(op, qty, int(value))
+            nxt = replay_ops.store_step_value(op, qty, int(value))
             if nxt is None:
                 reason = "out of range"
             else:
