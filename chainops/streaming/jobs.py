@@ -28,9 +28,6 @@ from chainops.streaming.versioned import DDL, AppendLog, VersionedTable, stage_b
 MIRROR_SCHEMA = DDL("store_id STRING, sku STRING, qty BIGINT, snapshot_ts TIMESTAMP")
 DRIFT_SCHEMA = DDL("store_id STRING, sku STRING, mirror_qty BIGINT, store_qty BIGINT, drift BIGINT"
 )
-STOCK_UPDATE_SCHEMA = DDL(
-    "store_id STRING, sku STRING, qty BIGINT, has_row BOOLEAN, accepted BIGINT, refused BIGINT, last_seq BIGINT"
-)
 STOCK_STATE_SCHEMA = DDL("store_id STRING, sku STRING, qty BIGINT, accepted BIGINT, refused BIGINT, last_seq BIGINT"
 )
 
@@ -87,41 +84,7 @@ def mirror_stream(
 
 # ---------------------------------------------------------------- store stock replay
 
-def _stock_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one (store, sku)'s requests of this micro-batch onto its stored state."""
-    parts = list(batches)
-    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(frame) > 1:
-        frame = frame.sort_values("seq", kind="stable")
-    if state.exists:
-        qty, has_row, acc, ref, last_seq = state.get
-        qty = None if not has_row else int(qty)
-    else:
-        opening = frame["opening_qty"].dropna()
-        qty = int(opening.iloc[0]) if len(opening) else None
-        acc = ref = 0
-        last_seq = None
-    for seq, op, pre, value in zip(frame["seq"].values, frame["op"].values, frame["pre"].values,
-                                   frame["value"].values):
-        seq = int(seq)
-        reason = pre if isinstance(pre, str) else None
-        if reason is None and last_seq is not None and seq <= last_seq:
-            reason = "already applied"
-        if reason is None:
-            nxt = replay_ops.store_step_value(op, qty, int(value))
-            if nxt is None:
-                reason = "out of range"
-            else:
-                qty = nxt
-        if last_seq is None or seq > last_seq:
-            last_seq = seq
-        acc += reason is None
-        ref += reason is not None
-    state.update((qty or 0, qty is not None, acc, ref, last_seq))
-    yield pd.DataFrame(
-        [{"store_id": key[0], "sku": key[1], "qty": qty, "has_row": qty is not None, "accepted": acc,
-          "refused": ref, "last_seq": last_seq}]
-    )
+STOCK_REQUEST_SCHEMA = DDL("seq BIGINT, store_id STRING, sku STRING, op STRING, value BIGINT, pre STRING")
 
 
 def store_stock_stream(
@@ -134,43 +97,37 @@ def store_stock_stream(
 ):
     """Apply store stock requests as they arrive, with the batch replay's rules.
 
-    Requests are screened and validated with stream-static joins, carry the
-    key's opening qty from live stock, and are folded per (store, sku) by
-    ``applyInPandasWithState``; the state holds qty, counts and the last seq
-    applied, so a replayed or late duplicate is refused instead of applied
-    twice.  After each batch the updated keys are merged into the previous
-    stock version and published.
+    Requests are screened and validated with stream-static joins.  Per-key
+    state (qty, request counts, last seq applied or refused) is a versioned
+    table: each micro-batch folds its requests onto the previous version with
+    the same segmented fold as the batch replay, so a hot item is spread over
+    tasks, no Python call is made per key, and a replayed or late copy of a
+    request (seq not above the key's last) is refused instead of applied
+    twice.  The first batch starts from live stock.  The state table is
+    bounded by stores × skus.
     """
     spark = commands.sparkSession
-    ship_code(spark)
     table = VersionedTable(spark, out_root, STOCK_STATE_SCHEMA)
     screened = authorize_commands(commands.where(F.col("op").isin(*replay_ops.STORE_STOCK_OPS)), users)
     req = replay_ops.store_stock_requests(screened).where(F.col("store_id").isNotNull() & F.col("sku").isNotNull())
-    opening = live.select("store_id", "sku", F.col("qty").alias("opening_qty"))
-    req = req.join(opening, ["store_id", "sku"], "left")
-    out_schema = str(STOCK_UPDATE_SCHEMA)
-    folded = req.groupBy("store_id", "sku").applyInPandasWithState(
-        _stock_state_step, out_schema, "qty long, has_row boolean, acc long, ref long, last_seq long",
-        "update", GroupStateTimeout.NoTimeout,
-    )
 
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        updates = stage_batch(updates, f"{out_root}/_updates", batch_id, STOCK_UPDATE_SCHEMA)
-        prev = table.read_or_empty(before=batch_id)
-        changed = updates.where("has_row").select(*STOCK_STATE_SCHEMA.names)
-        merged = prev.join(updates.select("store_id", "sku"), ["store_id", "sku"], "left_anti").unionByName(changed)
-        table.publish(merged, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = stage_batch(batch, f"{out_root}/_requests", batch_id, STOCK_REQUEST_SCHEMA)
+        prior = table.read(before=batch_id)
+        if prior is None:
+            prior = replay_ops.store_stock_opening(live)
+        folded = replay_ops.replay_store_stock(live, staged, prior=prior)
+        table.publish(replay_ops.store_stock_state(folded), batch_id)
 
-    return _run(folded.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return _run(req.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def store_stock_view(spark: SparkSession, out_root: str, live: DataFrame) -> DataFrame:
-    """Closing store stock: streamed keys from the newest version, other live rows unchanged."""
-    streamed = VersionedTable(spark, out_root, STOCK_STATE_SCHEMA).read_or_empty().drop("last_seq")
-    untouched = live.join(streamed.select("store_id", "sku"), ["store_id", "sku"], "left_anti").select(
-        "store_id", "sku", "qty", F.lit(0).cast("bigint").alias("accepted"), F.lit(0).cast("bigint").alias("refused")
-    )
-    return streamed.unionByName(untouched)
+    """Closing store stock with request counts from the newest state version (live stock if none yet)."""
+    state = VersionedTable(spark, out_root, STOCK_STATE_SCHEMA).read()
+    if state is None:
+        state = replay_ops.store_stock_opening(live)
+    return state.where(F.col("qty").isNotNull()).select("store_id", "sku", "qty", "accepted", "refused")
 
 
 # ---------------------------------------------------------------- order sync

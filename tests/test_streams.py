@@ -66,9 +66,15 @@ def test_store_stock_stream_refuses_replayed_requests(spark, sf_dir, tmp_path):
     root = str(tmp_path / "out")
     jobs.store_stock_stream(stream_table(spark, str(tmp_path), "command_log", 1), live, users,
                             f"{root}/stock", f"{root}/_checkpoint")
-    got = {(r.store_id, r.sku): r.qty for r in jobs.store_stock_view(spark, f"{root}/stock", live).collect()}
-    want = {(r.store_id, r.sku): r.qty for r in replay.store_stock_replay(spark, sf_dir).collect()}
-    assert got == want
+    view = jobs.store_stock_view(spark, f"{root}/stock", live).collect()
+    batch = replay.store_stock_replay(spark, sf_dir).collect()
+    assert {(r.store_id, r.sku): r.qty for r in view} == {(r.store_id, r.sku): r.qty for r in batch}
+    # Every copy is counted as refused; nothing is accepted twice.
+    keys = {(r.store_id, r.sku) for r in view}
+    copies = sum(1 for r in again.to_pylist()
+                 if r["op"] in ("stock_set", "stock_adjust") and (r["store_id"], r["target"]) in keys)
+    assert sum(r.accepted for r in view) == sum(r.accepted for r in batch)
+    assert sum(r.refused for r in view) == sum(r.refused for r in batch) + copies
 
 
 def test_mirror_stream_with_late_rows_equals_batch(spark, sf_dir, tmp_path):
