@@ -121,7 +121,10 @@ def quarantine_lines(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, Da
     duplicate (same store, order and line number).  Returns (clean, rejects).
     """
     keys = orders.select("store_id", F.col("id").alias("order_id"), F.lit(True).alias("_known")).distinct()
-    dup = F.count(F.lit(1)).over(Window.partitionBy("store_id", "order_id", "line_no")) > 1
+    # Copies of a line key are counted with a partial aggregate and joined back, so a key
+    # with very many rows is reduced in every task instead of buffered in one window.
+    copies = lines.groupBy("store_id", "order_id", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    dup = F.col("_copies") > 1
     reason = (
         F.when(F.col("order_id").isNull(), "no_order")
         .when(F.col("_known").isNull(), "orphan")
@@ -130,7 +133,12 @@ def quarantine_lines(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, Da
         .when(F.col("price_cents") < 0, "bad_price")
         .when(dup, "duplicate")
     )
-    tagged = lines.join(keys, ["store_id", "order_id"], "left").withColumn("reason", reason).drop("_known")
+    tagged = (
+        lines.join(keys, ["store_id", "order_id"], "left")
+        .join(copies, ["store_id", "order_id", "line_no"], "left")
+        .withColumn("reason", reason)
+        .drop("_known", "_copies")
+    )
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     rejects = tagged.where(F.col("reason").isNotNull()).select("store_id", "order_id", "line_no", "sku", "reason")
     return clean, rejects
