@@ -133,3 +133,18 @@ def test_sales_board_stream_equals_batch(spark, sf_dir, tmp_path, keyed_state):
 
 def read_stream_whole(spark, sf_dir):
     return stream_table(spark, sf_dir, "outbox_events")
+
+
+def test_mirror_stream_runs_continuously_until_stopped(spark, sf_dir, tmp_path):
+    parts = split_table(sf_dir, str(tmp_path), "stock_snapshots", 2)
+    write_parts(parts)
+    root = str(tmp_path / "cont")
+    query = jobs.mirror_stream(stream_table(spark, str(tmp_path), "stock_snapshots", 1), f"{root}/mirror",
+                               f"{root}/_checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    mirror = VersionedTable(spark, f"{root}/mirror", jobs.MIRROR_SCHEMA).read()
+    batch_mirror = stock_ops.latest_per_key(read_table(spark, sf_dir, "stock_snapshots"))
+    assert rows_of_spark(mirror) == rows_of_spark(batch_mirror)
