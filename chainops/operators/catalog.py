@@ -44,7 +44,10 @@ def conform_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (clean, rejects[store_id, sku, name, reason]).
     """
     tsku = trim_ws("sku")
-    dup = F.count(F.lit(1)).over(Window.partitionBy("store_id", tsku)) > 1
+    items = items.withColumn("_tsku", tsku)
+    copies = items.groupBy("store_id", "_tsku").agg(F.count(F.lit(1)).alias("_copies"))
+    items = items.join(copies, ["store_id", "_tsku"], "left")
+    dup = F.coalesce(F.col("_copies"), F.lit(1)) > 1
     reason = (
         F.when(F.coalesce(tsku, F.lit("")) == "", "blank_sku")
         .when(has_outer_ws("sku"), "untrimmed_sku")
@@ -53,7 +56,7 @@ def conform_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~valid_price("price_cents"), "bad_price")
         .when(F.col("is_active").isNull(), "null_active")
     )
-    tagged = items.withColumn("reason", reason)
+    tagged = items.withColumn("reason", reason).drop("_tsku", "_copies")
     clean = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("is_active", is_active())
     rejects = tagged.where(F.col("reason").isNotNull()).select("store_id", "sku", "name", "reason")
     return clean, rejects
