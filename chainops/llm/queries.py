@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainops.llm import bpe, lengths, packing, quality, toxicity
+from chainops.llm import bpe, jaccard, lengths, packing, quality, search, toxicity
 
 
 def byte_bpe() -> str:
@@ -48,3 +48,16 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; pieces carry a checksum of their ids."""
     return packing.pack(_table(spark, base_dir, "documents"), byte_bpe()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 best partners of every 50th embedding among all others, with components in 256ths."""
+    rows = _table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = "not exists(x, c -> c is null or isnan(c) or abs(c) = double('infinity'))"
+    whole = rows.where(finite).select("vec_id", F.transform("x", lambda c: F.floor(c * 256)).alias("vector"))
+    return search.top_k(whole, "vec_id % 50 = 0")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles are at least 90 % alike."""
+    return jaccard.jaccard_groups(_table(spark, base_dir, "documents"), n=3, percent=90)
