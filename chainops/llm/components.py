@@ -18,6 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder, seen = new_work_dir(spark, "components"), None
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    now.write.parquet(f"{folder}/edges")
+    now = spark.read.parquet(f"{folder}/edges")
     for turn in range(100):
         both = now.union(now.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainops.llm import bpe, jaccard, lengths, packing, quality, search, toxicity
+from chainops.llm import bpe, extraction, jaccard, lengths, packing, quality, search, toxicity
 
 
 def byte_bpe() -> str:
@@ -61,3 +61,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles are at least 90 % alike."""
     return jaccard.jaccard_groups(_table(spark, base_dir, "documents"), n=3, percent=90)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -146,8 +146,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, most_
     return Chain(markers, fit_chain(rows, np.column_stack([toxic, toxic & (hits >= REPEATED_FROM), toxic & (hits >= CONCENTRATED_FROM * np.maximum(words, 1))]).astype(np.float32)))
 
 
-def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
-    """``doc_id``, a probability for each of ``CATEGORIES``, and ``is_toxic`` (the first is at least 0.5).
+def score_toxicity(docs: DataFrame, chain: Chain, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, a probability for each of ``CATEGORIES``, and ``is_toxic`` (the first is at least 0.5).
 
     Whole texts are read; null texts count as empty, and an empty text isn't
     toxic.  Repeated rows give repeated results.
@@ -158,9 +158,10 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     def score(batches):
         for batch in batches:
             for begin, texts in text_blocks(batch.column("text")):
-                yield pa.record_batch([batch.column("doc_id")[begin:begin + len(texts)], *map(pa.array, chain.probabilities(texts).T.copy())], ["doc_id", *names])
+                kept = (batch.column(k)[begin:begin + len(texts)] for k in keep)
+                yield pa.record_batch([*kept, *map(pa.array, chain.probabilities(texts).T.copy())], [*keep, *names])
 
-    schema = docs.select("doc_id").schema
+    schema = docs.select(*keep).schema
     for name in names:
         schema = schema.add(name, "double")
-    return docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("is_toxic", F.col(names[0]) >= 0.5)
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema).withColumn("is_toxic", F.col(names[0]) >= 0.5)
