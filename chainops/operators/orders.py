@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainops.functions.limits import row_limit
 from chainops.functions import json as J
 from chainops.functions.text import trim_ws
 from chainops.functions.time import bucket_of
@@ -44,19 +45,19 @@ def _newest_first():
 
 
 def recent_orders(orders: DataFrame, lines: DataFrame, limit: int = 50) -> DataFrame:
-    """Newest head-office orders across stores (at most 200) with their store lines.
+    """Newest head-office orders across stores with their store lines.
 
     ``orderBy().limit()`` plans as a top-k per task merged on one task, so no
-    full sort; the ≤200 chosen keys then pick their lines with a semi join.
+    full sort; the chosen keys then pick their lines with a semi join.
     """
-    limit = max(1, min(200, int(limit)))
+    limit = row_limit(limit)
     top = orders.orderBy(*_newest_first()).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_newest_first())))
     keys = ranked.where(F.col("store_order_id").isNotNull()).select(
         "store_id", F.col("store_order_id").alias("order_id")
     )
     items = (
-        lines.join(F.broadcast(keys), ["store_id", "order_id"], "left_semi")
+        lines.join(keys, ["store_id", "order_id"], "left_semi")
         .groupBy("store_id", "order_id")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "sku", "qty", "price_cents"))).alias("_l"))
         .select("store_id", F.col("order_id").alias("store_order_id"),
@@ -71,13 +72,13 @@ def recent_orders(orders: DataFrame, lines: DataFrame, limit: int = 50) -> DataF
 
 
 def recent_store_orders(orders: DataFrame, lines: DataFrame, limit: int = 50) -> DataFrame:
-    """Each store's newest orders (at most 200) with their line counts (lines, not units).
+    """Each store's newest orders with their line counts (lines, not units).
 
     The rank filter sits directly on a per-store ``row_number``, which Spark
     plans as a group limit applied before the shuffle, so a busy store sends
     only its top rows.  Lines are semi-joined to the chosen orders before counting.
     """
-    limit = max(1, min(200, int(limit)))
+    limit = row_limit(limit)
     w = Window.partitionBy("store_id").orderBy(*_newest_first())
     top = orders.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     counts = (
@@ -266,7 +267,7 @@ def price_order_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     Reasons: 'items required' (absent, not an array, empty or unparseable),
     'invalid item' (blank sku, or qty not a whole number > 0), 'unknown sku'
     (no active catalog row in that store).  The first failing item gives the
-    reason.  Items are exploded per request (bounded by its item count) and
+    reason.  A total beyond 64 bits refuses its order ('order too large').  Items are exploded per request (bounded by its item count) and
     priced with one equi-join against the catalog.
     Columns: seq, store_id, accepted, reason, line_count, units, total_cents,
     lines (array of {line_no, sku, qty, price_cents}, null when refused).
@@ -289,13 +290,16 @@ def price_order_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     per_order = priced.groupBy("seq").agg(
         F.min_by("item_reason", F.when(F.col("item_reason").isNotNull(), F.col("pos"))).alias("_r"),
         F.count(F.lit(1)).cast("int").alias("_n"),
-        F.sum("qty").cast("bigint").alias("_u"),
-        F.sum(F.col("qty") * F.col("price_cents")).cast("bigint").alias("_t"),
+        F.try_sum("qty").alias("_u"),
+        F.try_sum(F.try_multiply("qty", "price_cents")).alias("_t"),
+        F.bool_or(F.try_multiply("qty", "price_cents").isNull()).alias("_big"),
         F.array_sort(F.collect_list(F.struct((F.col("pos") + 1).cast("int").alias("line_no"), "sku", "qty",
                                              "price_cents"))).alias("_lines"),
     )
     out = req.join(per_order, "seq", "left")
-    reason = F.when(F.coalesce(F.size("_items"), F.lit(0)) <= 0, "items required").otherwise(F.col("_r"))
+    too_large = F.col("_big") | F.col("_u").isNull() | F.col("_t").isNull()
+    reason = F.when(F.coalesce(F.size("_items"), F.lit(0)) <= 0, "items required").otherwise(
+        F.coalesce("_r", F.when(too_large, "order too large")))
     out = out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     return out.select(
         *requests.columns, "accepted", "reason",

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainops.functions.limits import row_limit
 from chainops.functions.time import (
     PERIODS,
     bucket_of,
@@ -28,7 +29,6 @@ DEFAULT_STORE = "store-001"
 
 # Trailing reports: default and largest number of buckets per period.
 TRAILING_DEFAULT = {"day": 21, "week": 3, "month": 3}
-TRAILING_MAX = {"day": 180, "week": 52, "month": 24}
 
 
 def _check_period(period: str) -> None:
@@ -128,16 +128,12 @@ def trailing_range(
 ) -> tuple[dt.datetime, dt.datetime]:
     """Bounds of the last ``n`` buckets ending at ``as_of``'s bucket.
 
-    ``n`` must be an integer; out of 1..max it falls back to the period's
-    default (it is not clamped).  Without ``include_current`` the range ends at
+    Without ``n`` the period's default holds.  Without ``include_current`` the range ends at
     the *start* of the current bucket, so that bucket only counts orders
     stamped exactly on its boundary; with it the range runs on to ``as_of``.
     """
     _check_period(period)
-    if n is not None and not isinstance(n, int):
-        raise TypeError("n must be an integer")
-    if n is None or n < 1 or n > TRAILING_MAX[period]:
-        n = TRAILING_DEFAULT[period]
+    n = TRAILING_DEFAULT[period] if n is None else row_limit(n, "n")
     as_of_utc = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
     current = truncate_date(as_of_utc.date(), period)
     if period == "month":

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainops.functions.limits import row_limit
 from chainops.functions.text import contains_ci, ilike_contains
 from chainops.functions.time import ts_lit
 
@@ -72,9 +73,9 @@ def search_central_stock(central: DataFrame, search: str | None, limit: int = 10
     """Head-office stock whose sku matches ``%term%`` case-blind (``%``, ``_`` wildcards).
 
     The term is trimmed; a blank term matches everything.  Ordered by sku,
-    first ``limit`` rows (held to 1..500), with their rank.
+    first ``limit`` rows, with their rank.
     """
-    limit = max(1, min(500, int(limit)))
+    limit = row_limit(limit)
     term = (search or "").strip()
     rows = central.where(ilike_contains("sku", term)) if term else central
     top = rows.orderBy("sku").limit(limit)

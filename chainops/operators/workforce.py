@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainops.functions.limits import row_limit, row_offset
 from chainops.functions import json as J
 from chainops.functions.text import contains_ci
 from chainops.operators.fold import ordered_fold
@@ -59,12 +60,12 @@ def user_summary(users: DataFrame) -> DataFrame:
 
 
 def latest_users(users: DataFrame, limit: int = 50, contains: str | None = None) -> DataFrame:
-    """Newest users (at most 200) whose email contains a literal, case-blind text.
+    """Newest users whose email contains a literal, case-blind text.
 
     The whole table is filtered before the top-k, which runs per task and
     merges on one task.
     """
-    limit = max(1, min(200, int(limit)))
+    limit = row_limit(limit)
     rows_ = users.where(contains_ci("email", contains)) if contains else users
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     top = rows_.orderBy(*order).limit(limit)
@@ -175,11 +176,11 @@ def shift_roster(
 ) -> DataFrame:
     """One store's shifts in an inclusive date range, paged, each with its assignees.
 
-    The page (at most 200 rows) is cut first; only its assignments are
+    The page is cut first; only its assignments are
     gathered, through a semi join on the page's ids.
     """
-    limit = max(1, min(200, int(limit)))
-    offset = max(0, int(offset))
+    limit = row_limit(limit)
+    offset = row_offset(offset)
     order = [F.col("date"), F.col("start_sec"), F.col("id")]
     page = (
         shifts.where((F.col("store_id") == store_id) & F.col("date").between(F.lit(start), F.lit(end)))
@@ -188,7 +189,7 @@ def shift_roster(
         .limit(limit)
     )
     ranked = page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
-    mine = assignments.join(F.broadcast(ranked.select(F.col("id").alias("shift_id"))), "shift_id", "left_semi")
+    mine = assignments.join(ranked.select(F.col("id").alias("shift_id")), "shift_id", "left_semi")
     empty = F.array().cast("array<struct<user_id:string,email:string,role:string>>")
     return ranked.join(_assignees(mine, users), F.col("id") == F.col("shift_id"), "left").select(
         "rank", "id", "date", "start_sec", "end_sec", "role_required", "note",
@@ -376,14 +377,15 @@ def time_to_sec(c):
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
-def _time_rules(start: str, end: str, check_quarter_start, check_quarter_end):
-    return (
-        F.when(check_quarter_start & ~_quarter_ok(start), "times must be on quarter hours")
-        .when(check_quarter_end & ~_quarter_ok(end), "times must be on quarter hours")
-        .when(F.col(start) > LATEST_SEC, "start after 22:00")
-        .when(F.col(end) > LATEST_SEC, "end after 22:00")
-        .when(F.col(end) <= F.col(start), "end must be after start")
-    )
+def _time_rules(start: str, end: str, check_quarter_start, check_quarter_end, order_first: bool = False):
+    """The first broken rule; edits test the times' order before the 22:00 limits, new shifts after them."""
+    rules = [(F.col(start) > LATEST_SEC, "start after 22:00"), (F.col(end) > LATEST_SEC, "end after 22:00")]
+    rules.insert(0 if order_first else 2, (F.col(end) <= F.col(start), "end must be after start"))
+    reason = F.when(check_quarter_start & ~_quarter_ok(start), "times must be on quarter hours").when(
+        check_quarter_end & ~_quarter_ok(end), "times must be on quarter hours")
+    for broken, text in rules:
+        reason = reason.when(broken, text)
+    return reason
 
 
 def create_shifts(shifts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -421,14 +423,15 @@ def create_shifts(shifts: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     return shifts.unionByName(new), new, decisions
 
 
-PATCH_FIELDS = ("date", "start_time", "end_time", "role_required", "note")
+PATCH_FIELDS = ("store_id", "date", "start_time", "end_time", "role_required", "note")
 
 
 def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge partial shift edits and re-check the time rules on the merged row.
 
     ``patches`` holds (seq, shift_id, fields array<string>, date, start_time,
-    end_time, role_required, note); ``fields`` names the supplied keys, so a
+    end_time, role_required, note, and store_id where shifts may move to another
+    store); ``fields`` names the supplied keys, so a
     supplied null is told apart from an absent key: null clears ``note`` and
     is refused for the other fields.  Only the first patch of a shift is
     applied in one batch; later ones are refused.  Checks: the shift exists;
@@ -436,9 +439,11 @@ def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, Data
     Overlaps with assignments are not rechecked.  Returns (next shifts,
     decisions[seq, shift_id, accepted, reason]).
     """
+    if "store_id" not in patches.columns:
+        patches = patches.withColumn("store_id", F.lit(None).cast("string"))
     has = {f: F.array_contains(F.col("fields"), f) for f in PATCH_FIELDS}
     first = patches.groupBy("shift_id").agg(F.min("seq").alias("_first"))
-    cur = shifts.select(F.col("id").alias("shift_id"), F.col("date").alias("c_date"),
+    cur = shifts.select(F.col("id").alias("shift_id"), F.col("store_id").alias("c_store"), F.col("date").alias("c_date"),
                         F.col("start_sec").alias("c_s"), F.col("end_sec").alias("c_e"),
                         F.col("role_required").alias("c_role"), F.col("note").alias("c_note"), F.lit(True).alias("_known"))
     p = patches.join(first, "shift_id", "left").join(cur, "shift_id", "left")
@@ -447,7 +452,8 @@ def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, Data
         "m_e", F.when(has["end_time"], F.col("_pe")).otherwise(F.col("c_e"))
     )
     null_field = (
-        (has["date"] & F.col("date").isNull())
+        (has["store_id"] & F.col("store_id").isNull())
+        | (has["date"] & F.col("date").isNull())
         | (has["start_time"] & F.col("_ps").isNull())
         | (has["end_time"] & F.col("_pe").isNull())
         | (has["role_required"] & F.col("role_required").isNull())
@@ -456,11 +462,11 @@ def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, Data
         F.when(F.col("_known").isNull(), "shift not found")
         .when(F.col("seq") != F.col("_first"), "one edit per shift per batch")
         .when(null_field, "invalid value")
-        .otherwise(_time_rules("m_s", "m_e", has["start_time"], has["end_time"]))
+        .otherwise(_time_rules("m_s", "m_e", has["start_time"], has["end_time"], order_first=True))
     )
     p = p.withColumn("reason", reason)
     ok = p.where(F.col("reason").isNull()).select(
-        "shift_id",
+        "shift_id", F.when(has["store_id"], F.col("store_id")).otherwise(F.col("c_store")).alias("_store"),
         F.when(has["date"], F.col("date")).otherwise(F.col("c_date")).alias("_date"),
         F.col("m_s").cast("int").alias("_s"), F.col("m_e").cast("int").alias("_e"),
         F.when(has["role_required"], F.col("role_required")).otherwise(F.col("c_role")).alias("_role"),
@@ -468,7 +474,7 @@ def patch_shifts(shifts: DataFrame, patches: DataFrame) -> tuple[DataFrame, Data
         F.lit(True).alias("_patched"),
     )
     nxt = shifts.join(ok, F.col("id") == F.col("shift_id"), "left").select(
-        "id", "store_id",
+        "id", F.when(F.col("_patched"), F.col("_store")).otherwise(F.col("store_id")).alias("store_id"),
         F.when(F.col("_patched"), F.col("_date")).otherwise(F.col("date")).alias("date"),
         F.when(F.col("_patched"), F.col("_s")).otherwise(F.col("start_sec")).alias("start_sec"),
         F.when(F.col("_patched"), F.col("_e")).otherwise(F.col("end_sec")).alias("end_sec"),
@@ -485,7 +491,8 @@ def remove_from_roster(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Delete users, shifts or single assignments; users and shifts cascade to their assignments.
 
-    ``deletes`` holds (kind, key) with kind 'user', 'shift' or 'assignment'.
+    ``deletes`` holds (kind, key) with kind 'user', 'shift', 'assignment' (by its
+    id) or 'person', which takes one user off one shift: key '<shift id>/<user id>'.
     Each step is an anti join, so deletes of any size stream through.  Returns
     (users, shifts, assignments, counts[kind, key, deleted]) where
     ``deleted`` counts direct deletes (0 for unknown keys).
@@ -494,10 +501,12 @@ def remove_from_roster(
     du = d.where(F.col("kind") == "user").select(F.col("key").alias("id"))
     ds = d.where(F.col("kind") == "shift").select(F.col("key").alias("id"))
     da = d.where(F.col("kind") == "assignment").select(F.col("key").alias("id"))
+    dp = d.where(F.col("kind") == "person").select(F.col("key").alias("_pair"))
+    assignments = assignments.withColumn("_pair", F.concat_ws("/", "shift_id", "user_id"))
     next_users = users.join(du, "id", "left_anti")
     next_shifts = shifts.join(ds, "id", "left_anti")
     next_assign = (
-        assignments.join(da, "id", "left_anti")
+        assignments.join(da, "id", "left_anti").join(dp, "_pair", "left_anti").drop("_pair")
         .join(du.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
         .join(ds.withColumnRenamed("id", "shift_id"), "shift_id", "left_anti")
     )
@@ -505,6 +514,7 @@ def remove_from_roster(
         users.join(du, "id", "left_semi").select("id", F.lit("user").alias("kind"))
         .unionByName(shifts.join(ds, "id", "left_semi").select("id", F.lit("shift").alias("kind")))
         .unionByName(assignments.join(da, "id", "left_semi").select("id", F.lit("assignment").alias("kind")))
+        .unionByName(assignments.join(dp, "_pair", "left_semi").select(F.col("_pair").alias("id"), F.lit("person").alias("kind")))
         .withColumnRenamed("id", "key")
         .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -175,7 +175,8 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
         try:
             sync.status.append(sync_ops.delivery_status(parsed), batch_id)
             sync.events.append(parsed, batch_id)
-            earlier = sync.imported.read().select("store_id", "store_order_id", F.col("source_event_id"))
+            # A retried batch must not meet its own orders from the attempt that failed.
+            earlier = sync.imported.read(before=batch_id).select("store_id", "store_order_id", F.col("source_event_id"))
             held = central.select("store_id", "store_order_id", "source_event_id").unionByName(earlier)
             fresh = sync_ops.new_orders(sync_ops.winning_creates(parsed), held)
             oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"),

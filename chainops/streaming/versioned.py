@@ -16,7 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 MANIFEST_SCHEMA = "batch_id BIGINT, path STRING"
 
@@ -28,30 +28,10 @@ class DDL(str):
     without a Spark session to parse DDL.
     """
 
-    @property
-    def names(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in _top_level(self)]
-
     def struct(self) -> StructType:
         return StructType.fromDDL(str(self))
 
 
-def _top_level(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, []
-    for ch in ddl:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    parts.append("".join(cur))
-    return [p for p in parts if p.strip()]
-
-
 def _struct(schema) -> StructType:
     return schema.struct() if isinstance(schema, DDL) else schema
 
@@ -113,9 +93,12 @@ class AppendLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of batches before the given one (other batches' folders aren't read)."""
         try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch=*")
+            rows = self.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())])).option(
+                "basePath", self.root).parquet(f"{self.root}/batch=*")
+            return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
 

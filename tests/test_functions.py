@@ -68,8 +68,10 @@ def test_trailing_range_rules():
     start, _ = trailing_range("month", 3, utc(2025, 1, 15))
     assert start == utc(2024, 11, 1)
     # Out of range falls back to the default instead of being clamped.
-    assert trailing_range("day", 500, utc(2025, 5, 31))[0] == utc(2025, 5, 11)
-    with pytest.raises(TypeError):
-        trailing_range("day", 2.5, utc(2025, 5, 31))
+    assert trailing_range("day", None, utc(2025, 5, 31))[0] == utc(2025, 5, 11)
+    assert trailing_range("day", 181, utc(2025, 5, 31))[0] == utc(2024, 12, 2)
+    for wrong in (2.5, 0, True):
+        with pytest.raises(ValueError):
+            trailing_range("day", wrong, utc(2025, 5, 31))
     with pytest.raises(ValueError):
         trailing_range("year", 2, utc(2025, 5, 31))
