@@ -1,9 +1,9 @@
 """N-gram Jaccard join: which documents have nearly the same set of word n-grams.
 
 1. Columns (n-grams) are dealt into blocks by hash.  Two sets of such a size can
-   differ in so few n-grams that, with more blocks than that, one block is the same
-   in both: only documents that share a whole block can link.
-2. Documents connected by shared blocks form candidate groups.  For each group the
+   differ in so few n-grams that, with more blocks than that, a number of blocks must
+   be the same in both: pairs that share fewer can't link and are dropped.
+2. Documents connected by what is left form candidate groups.  For each group the
    product of its sparse document-by-n-gram matrix with itself is summed up block by
    block; pairs that can no longer reach the overlap their sizes ask for are dropped.
 3. Links are reduced to one per document and task before they are connected.
@@ -29,6 +29,8 @@ COMMON_FROM, MOST_COMMON = 4, 100_000
 #: Documents and n-grams of one side of a matrix product.
 BLOCK_DOCS, BLOCK_GRAMS = 1024, 4_000_000
 _COLUMNS = 2048
+#: Shared blocks are counted for each pair of documents up to so many that share one; more are taken as a group.
+PAIRED = 12
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,53 +63,48 @@ class Blocks:
     def __init__(self, percent: int):
         self.percent, tops = percent, [1]
         while tops[-1] < 1 << 40:
-            tops.append(max(tops[-1] + 1, tops[-1] * 5 // 4))
+            tops.append(max(tops[-1] + 1, tops[-1] * 3 // 2))
         self.tops = np.array(tops)  # largest set size of each band; linked sets are in one band or in neighbouring ones
         differ = 2 * self.tops * (100 - percent) // (100 + percent)
-        thin = np.zeros(len(tops))
-        for _ in range(20):  # blocks with fewer than two n-grams are likely to agree by chance: have enough others
-            count = differ + 1 + thin
-            load = np.append(0, self.tops[:-1]) / count
-            few = count * (1 + load) * np.exp(-load)
-            thin = np.where(self.tops < 8, 0, np.minimum(np.floor(few + 3 * np.sqrt(few)), differ))
-        self.thin, self.count = thin.astype(np.int64), (differ + 1 + thin).astype(np.int64)
-
-    def keys(self, grams: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the blocks by which each set is found, as two arrays: the set's place, and the key."""
+        self.same = 1 + -(-differ // 4)  # blocks that linked sets share at least
+        self.count = differ + self.same
+
+    def keys(self, grams: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The blocks of each set as three arrays: the set's place, the block's key, and how many keys linked sets share."""
         low = np.searchsorted(self.tops, sizes)
         high = np.searchsorted(self.tops, sizes * 100 // self.percent)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         rare = np.ones(len(grams), bool) if not len(common) else common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams
-        out = []
+        out = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
         for ahead in range(int((high - low).max(initial=0)) + 1):
             use = (sizes > 0) & (low + ahead <= high)
-            # Without common n-grams sets differ no more than with them.  Too few filled blocks are left of some sets: those also use all n-grams, and if need be all blocks.
-            short = self._band(grams[rare], owner[rare], use, low + ahead, 0, out)
-            if short.any():
-                self._band(grams, owner, short, low + ahead, 1, out)
-        if not out:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        return np.concatenate([o for o, _ in out]), np.concatenate([k for _, k in out])
+            # Without common n-grams sets differ no more than with them, and empty blocks tell nothing.  Sets
+            # with too few filled blocks also use all n-grams, and if need be all blocks.
+            use = self._band(grams[rare], owner[rare], use, low + ahead, 0, out)
+            use = self._band(grams, owner, use, low + ahead, 1, out)
+            self._band(grams, owner, use, low + ahead, 2, out)
+        return tuple(map(np.concatenate, zip(*out, strict=True)))
 
     def _band(self, grams: np.ndarray, owner: np.ndarray, use: np.ndarray, band: np.ndarray, level: int, out: list) -> np.ndarray:
-        """Adds the keys of one band for the sets in ``use``; tells which of them have too many thin blocks."""
-        count = np.where(use, self.count[np.minimum(band, len(self.count) - 1)], 0)
+        """Adds the keys of one band for the sets in ``use``; tells which of them have too many empty blocks."""
+        if not use.any():
+            return use
+        band = np.minimum(band, len(self.tops) - 1)
+        count = np.where(use, self.count[band], 0)
         first = starts_of(count)
         grams, owner = grams[use[owner]], owner[use[owner]]
         slot = first[owner] + (mix(grams) % count[owner].astype(np.uint64)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         held, at = np.unique(slot[order], return_index=True)
-        sums, filled = np.zeros(first[-1], np.uint64), np.zeros(first[-1], np.int64)
+        sums, filled = np.zeros(first[-1], np.uint64), np.zeros(first[-1], bool)
         if len(held):
-            sums[held], filled[held] = np.add.reduceat(mix(grams[order] + np.uint64(7)), at), np.diff(np.append(at, len(order)))
+            sums[held], filled[held] = np.add.reduceat(mix(grams[order] + np.uint64(7)), at), True
         of = np.repeat(np.arange(len(use)), count)
-        thick = filled >= 2
-        short = use & (count - np.bincount(of[thick], minlength=len(use)) > self.thin[np.minimum(band, len(self.thin) - 1)])
-        emit = thick | short[of] if level else thick
-        place = (np.arange(first[-1]) - first[of]).astype(np.uint64)
-        key = mix(sums + mix(place * np.uint64(2) + np.uint64(level) + (band[of].astype(np.uint64) << np.uint64(48))))
-        out.append((of[emit], key[emit]))
-        return short
+        need = self.same[band] - (np.bincount(of[~filled], minlength=len(use)) if level < 2 else 0)
+        emit = np.flatnonzero(filled) if level < 2 else np.arange(len(of))
+        place = (emit - first[of[emit]]).astype(np.uint64)
+        out.append((of[emit], mix(sums[emit] + mix(place * np.uint64(4) + np.uint64(level) + (band[of[emit]].astype(np.uint64) << np.uint64(48)))), need[of[emit]]))
+        return use & (need < 1)
 
 
 def overlaps(sets: list[np.ndarray], split: int | None, percent: int) -> np.ndarray:
@@ -183,15 +180,21 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         blocks = Blocks(percent)
         for batch in batches:
             for begin, texts in text_blocks(batch.column("text")):
-                owner, keys = blocks.keys(*gram_sets(texts, n), shared.value)
+                owner, keys, need = blocks.keys(*gram_sets(texts, n), shared.value)
                 order = np.argsort(owner, kind="stable")
                 edges = np.searchsorted(owner[order], np.arange(len(texts) + 1))
-                yield pa.record_batch([batch.column("doc_id")[begin:begin + len(texts)], pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys[order].view(np.int64)))], ["doc_id", "keys"])
-
-    placed = docs.where("doc_id is not null").mapInArrow(place, f"doc_id {id_type}, keys array<bigint>")
-    keyed = placed.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    hub = F.min("doc_id").over(Window.partitionBy("key"))
-    groups = connected_components(keyed.select(F.col("doc_id").alias("a"), hub.alias("b")).where("a <> b"))
+                lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x[order])) for x in (keys.view(np.int64), need.astype(np.int32))]
+                yield pa.record_batch([batch.column("doc_id")[begin:begin + len(texts)], *lists], ["doc_id", "keys", "need"])
+
+    placed = docs.where("doc_id is not null").mapInArrow(place, f"doc_id {id_type}, keys array<bigint>, need array<int>")
+    keyed = placed.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("need").alias("need"))))
+    block = Window.partitionBy("key")
+    keyed.select("*", F.count("*").over(block).alias("sharing"), F.min("doc_id").over(block).alias("hub")).where("sharing > 1").write.parquet(f"{folder}/shared")
+    together = spark.read.parquet(f"{folder}/shared")
+    pairs = together.where(F.col("sharing") <= PAIRED).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("doc_id", "need"))).alias("d")).select(F.expr(
+        "inline(flatten(transform(d, (x, i) -> transform(slice(d, i + 2, size(d)), y -> struct(x.doc_id a, y.doc_id b, greatest(x.need, y.need) need)))))"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
+    groups = connected_components(pairs.union(together.where((F.col("sharing") > PAIRED) & (F.col("doc_id") != F.col("hub"))).select("hub", "doc_id")))
 
     members = groups.join(distinct, F.col("node") == F.col("first_id")).select("first_id", "component", "copies", "size")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
