@@ -140,21 +140,25 @@ def _quarter_ok(sec: str):
     return (F.floor(F.col(sec) / 60) % QUARTER_MINUTES) == 0
 
 
-def validate_shifts(shifts: DataFrame) -> DataFrame:
-    """Shifts that break a scheduling rule, with the first rule broken.
+def broken_rule():
+    """The first scheduling rule that a row's times break, or null.
 
     Rules in order: not_quarter_hour (whole minutes of start or end not a
     multiple of 15; seconds ignored), start_after_22, end_after_22,
     end_not_after_start.
     """
-    reason = (
+    return (
         F.when(~(_quarter_ok("start_sec") & _quarter_ok("end_sec")), "not_quarter_hour")
         .when(F.col("start_sec") > LATEST_SEC, "start_after_22")
         .when(F.col("end_sec") > LATEST_SEC, "end_after_22")
         .when(F.col("end_sec") <= F.col("start_sec"), "end_not_after_start")
     )
+
+
+def validate_shifts(shifts: DataFrame) -> DataFrame:
+    """Shifts that break a scheduling rule, with the first rule broken."""
     return (
-        shifts.withColumn("reason", reason)
+        shifts.withColumn("reason", broken_rule())
         .where(F.col("reason").isNotNull())
         .select("id", "store_id", "date", "start_sec", "end_sec", "reason")
     )

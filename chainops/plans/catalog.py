@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainops.operators import catalog as ops
-from chainops.sources.tables import read_table
+from chainops.sources.tables import publish, read_table
 
 
 def list_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def list_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_catalog_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows that break the entry rules, with the first rule they break."""
-    _clean, rejects = ops.conform_catalog(read_table(spark, base_dir, "catalog_items"))
-    return rejects
+    clean, rejects = ops.conform_catalog(read_table(spark, base_dir, "catalog_items"))
+    return publish(spark, "conform-catalog", {"catalog_items": clean, "rejects": rejects})["rejects"]
 
 
 def menu_availability(spark: SparkSession, base_dir: str) -> DataFrame:

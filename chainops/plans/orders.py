@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainops.operators import orders as ops
-from chainops.sources.tables import read_table
+from chainops.sources.tables import publish, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,14 +37,14 @@ def order_total_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines that break the line rules, with the first rule they break."""
-    _clean, rejects = ops.quarantine_lines(_t(spark, base_dir, "shop_order_lines"), _t(spark, base_dir, "shop_orders"))
-    return rejects
+    clean, rejects = ops.quarantine_lines(_t(spark, base_dir, "shop_order_lines"), _t(spark, base_dir, "shop_orders"))
+    return publish(spark, "conform-lines", {"shop_order_lines": clean, "rejects": rejects})["rejects"]
 
 
 def conform_shop_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store orders that break the order rules, with the first rule they break."""
-    _clean, rejects = ops.conform_orders(_t(spark, base_dir, "shop_orders"))
-    return rejects
+    clean, rejects = ops.conform_orders(_t(spark, base_dir, "shop_orders"))
+    return publish(spark, "conform-orders", {"shop_orders": clean, "rejects": rejects})["rejects"]
 
 
 def sku_sales_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +83,9 @@ def checkout_order_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order request priced from its store's active catalog, or refused with a reason."""
     requests = _t(spark, base_dir, "command_log").where(F.col("op") == "order_create")
     priced = ops.price_order_requests(requests, _t(spark, base_dir, "catalog_items"))
+    priced = publish(spark, "priced-requests", {"priced": priced})["priced"]
+    orders, lines, refused = ops.orders_from_pricing(priced)
+    publish(spark, "checkout", {"shop_orders": orders, "shop_order_lines": lines, "refused": refused})
     return priced.select("seq", "store_id", "accepted", "reason", "line_count", "units", "total_cents")
 
 

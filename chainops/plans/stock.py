@@ -9,7 +9,7 @@ from chainops.functions.time import utc
 from chainops.operators import stock as ops
 from chainops.session import new_work_dir
 from chainops.sources.csv import empty_text_frame, read_csv_text, write_csv
-from chainops.sources.tables import read_table
+from chainops.sources.tables import publish, read_table
 
 RESET_STORES = [f"store-{i:03d}" for i in range(1, 11)]
 
@@ -110,9 +110,8 @@ def mirror_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mirror_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live stock upserted into the mirror; mirror rows are never deleted."""
-    return ops.mirror_upsert(_mirror(spark, base_dir), read_table(spark, base_dir, "live_stock")).select(
-        "store_id", "sku", "qty", "from_live"
-    )
+    mirror = ops.mirror_upsert(_mirror(spark, base_dir), read_table(spark, base_dir, "live_stock"))
+    return publish(spark, "mirror-upsert", {"mirror": mirror})["mirror"].select("store_id", "sku", "qty", "from_live")
 
 
 def mirror_reset(spark: SparkSession, base_dir: str) -> DataFrame:

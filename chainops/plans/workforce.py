@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainops.operators import accounts, roster
 from chainops.operators import workforce as ops
-from chainops.sources.tables import read_table
+from chainops.sources.tables import publish, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,7 +18,9 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def authorize_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request screened against the role its operation needs."""
     out = ops.authorize_commands(_t(spark, base_dir, "command_log"), _t(spark, base_dir, "staff_users"))
-    return out.select("seq", "op", "actor_role", "allowed", "reason")
+    out = publish(spark, "screened", {"commands": out.select("seq", "op", "actor_role", "allowed", "reason")})["commands"]
+    publish(spark, "unauthorized", {"rejects": out.where("not allowed")})
+    return out
 
 
 def user_role_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,10 +35,10 @@ def latest_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user table after registrations and role patches, by email."""
-    users, _decisions, _rejects = ops.apply_user_changes(
+    users, _decisions, rejects = ops.apply_user_changes(
         _t(spark, base_dir, "staff_users"), _t(spark, base_dir, "command_log")
     )
-    return users.select("email", "role", "is_new")
+    return publish(spark, "user-changes", {"staff_users": users, "refused": rejects})["staff_users"].select("email", "role", "is_new")
 
 
 def validate_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,10 +80,38 @@ def eligible_assignees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_shifts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assignment requests decided in arrival order."""
-    return ops.assign_shifts(
+    decisions = ops.assign_shifts(
         ops.assignment_requests(_t(spark, base_dir, "command_log")),
         _t(spark, base_dir, "shift_assignments"), _t(spark, base_dir, "shifts"), _t(spark, base_dir, "staff_users"),
     )
+    decisions = publish(spark, "assignment-decisions", {"decisions": decisions})["decisions"]
+    publish(spark, "new-assignments", {"shift_assignments": ops.accepted_assignments(decisions)})
+    return decisions
+
+
+def accounts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Managers' account requests decided in arrival order, emails kept unique."""
+    users, requests = _t(spark, base_dir, "staff_users"), _t(spark, base_dir, "admin_requests")
+    folded = publish(spark, "accounts-fold", {"fold": accounts.replay_accounts(users, requests)})["fold"]
+    decisions = folded.where("kind = 'decision'").select("seq", "op", "accepted", "reason", "changed")
+    publish(spark, "accounts", {"staff_users": accounts.next_users(users, requests, folded), "refused": decisions.where("not accepted")})
+    return decisions
+
+
+def roster_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Managers' roster requests decided in arrival order, scheduling rules checked each time."""
+    users, requests, shifts, assignments = (
+        _t(spark, base_dir, t) for t in ("staff_users", "admin_requests", "shifts", "shift_assignments"))
+    created = roster.created_shifts(requests)
+    changes = publish(spark, "roster-shifts", {"changes": roster.changed_shifts(shifts, requests)})["changes"]
+    people = publish(spark, "roster-people", {"people": roster.changed_people(shifts, assignments, users, requests, changes)})["people"]
+    shown = ["seq", "op", "accepted", "reason", "removed", "store_id", "date", "start_sec", "end_sec"]
+    decisions = created.select(shown).unionByName(changes.select(shown)).unionByName(
+        people.where("kind = 'decision'").select(*shown[:5]), True)
+    publish(spark, "roster", {
+        "shifts": roster.next_shifts(shifts, requests, created, changes),
+        "shift_assignments": roster.next_assignments(assignments, requests, people), "refused": decisions.where("not accepted")})
+    return decisions
 
 
 def staff_hours_weekly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainops.session import new_work_dir
+
 SCHEMA_DDL: dict[str, str] = {
         # Store catalog: one row per (store_id, sku); price is today's price.
         "catalog_items": "store_id STRING, sku STRING, name STRING, price_cents BIGINT, "
@@ -40,6 +42,16 @@ SCHEMA_DDL: dict[str, str] = {
         "shifts": "id STRING, store_id STRING, date DATE, start_sec INT, end_sec INT, "
         "role_required STRING, note STRING, created_at TIMESTAMP",
         "shift_assignments": "id STRING, shift_id STRING, user_id STRING, created_at TIMESTAMP",
+        # Corrected payloads for order events, written by support staff.
+        "payload_fixes": "fix_id BIGINT, store_id STRING, event_id BIGINT, payload STRING, fixed_at TIMESTAMP",
+        # Managers' requests on accounts and rosters; a null field was not supplied.
+        "admin_requests": "seq BIGINT, ts TIMESTAMP, op STRING, user_id STRING, shift_id STRING, email STRING, "
+        "role STRING, store_id STRING, date DATE, start_sec INT, end_sec INT, note STRING",
+        # Head-office stock as stored a month after hq_stock.
+        "hq_stock_closing": "sku STRING, qty BIGINT, is_active BOOLEAN, updated_at TIMESTAMP",
+        # The single stock table and the head-office menu used before stores had their own.
+        "legacy_items": "id STRING, source STRING, sku STRING, qty BIGINT, location STRING, name STRING, "
+        "price_cents BIGINT, is_active BOOLEAN",
 }
 
 
@@ -135,3 +147,16 @@ def read_jdbc_table(
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+def publish(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables to a new folder under the shared work root and return them as written.
+
+    Each table is computed once, whatever reads it afterwards, and outlives the
+    executors that made it.
+    """
+    folder, written = new_work_dir(spark, purpose), {}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+        written[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    return written

@@ -210,24 +210,7 @@ def central_orders_view(spark: SparkSession, root: str, central: DataFrame) -> D
     order wins), so an earlier event arriving in a later batch still wins;
     a cancel applies when its event id is above the order's creating event id.
     """
-    sync = OrderSync(spark, root)
-    events = sync.events.read()
-    winners = sync_ops.new_orders(sync_ops.winning_creates(events), central)
-    oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"),
-                                F.col("event_id"))
-    imported = winners.select(
-        oid.alias("id"), "store_id", "store_order_id", "total_cents", "status",
-        F.col("event_id").alias("source_event_id"),
-    )
-    rows = central.select("id", "store_id", "store_order_id", "total_cents", "status", "source_event_id").unionByName(
-        imported
-    )
-    newest_cancel = sync_ops.newest_cancels(events).withColumnRenamed("cancel_id", "_c")
-    applies = F.col("_c").isNotNull() & (F.col("source_event_id").isNull() | (F.col("source_event_id") < F.col("_c")))
-    return rows.join(newest_cancel, ["store_id", "store_order_id"], "left").select(
-        "id", "store_id", "store_order_id", "total_cents",
-        F.when(applies, F.lit("CANCELLED")).otherwise(F.col("status")).alias("status"), "source_event_id",
-    )
+    return sync_ops.synced_orders(OrderSync(spark, root).events.read(), central)
 
 
 # ---------------------------------------------------------------- live sales board

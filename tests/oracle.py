@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "catalog_items", "live_stock", "hq_stock", "shop_orders", "shop_order_lines", "outbox_events",
     "central_orders", "command_log", "stock_snapshots", "staff_users", "shifts", "shift_assignments",
+    "legacy_items",
 ]
 
 

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from chainops.plans import catalog, orders, sales, stock, streams, sync, workforce
+from chainops.plans import analysis, catalog, orders, sales, stock, streams, sync, workforce
 from tests.oracle import assert_same, duck
 
-MODULES = [sales, catalog, stock, orders, workforce, sync]
+MODULES = [analysis, sales, catalog, stock, orders, workforce, sync]
 CASES = [
     (m.__name__.rsplit(".", 1)[-1], name)
     for m in MODULES
