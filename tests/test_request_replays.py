@@ -210,3 +210,16 @@ def test_stock_balance(spark, data_root, folder):
     issued = replay.stock_issue_ledger(spark, base).groupBy("sku").sum("qty").collect()
     assert {r.sku: r.issued for r in rows if r.issued} == {r[0]: r[1] for r in issued}
     assert {r.sku for r in rows} == set(closing) | {r.sku for r in _rows(spark, base, "hq_stock_closing")}
+
+
+def test_every_refused_request_is_written(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    log = read_table(spark, base, "command_log").toPandas()
+    priced = orders.checkout_order_pricing(spark, base).toPandas()
+    assert set(_written(spark, "checkout", "refused").toPandas().seq) == set(priced.seq[~priced.accepted])
+    new = _written(spark, "checkout", "shop_orders").toPandas()
+    assert len(new) == priced.accepted.sum() and set(new.status) == {"PENDING"}
+    replay.store_stock_replay(spark, base)
+    refused = _written(spark, "store-stock", "refused").toPandas()
+    nowhere = log[log.op.isin(["stock_set", "stock_adjust"]) & (log.store_id.isna() | log.target.isna())]
+    assert set(nowhere.seq) <= set(refused.seq) and refused.seq.is_unique and refused.reason.notna().all()
