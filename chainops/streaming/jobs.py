@@ -53,6 +53,7 @@ def mirror_stream(
     live: DataFrame | None = None,
     drift_root: str | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
 ):
     """Keep the mirror (newest snapshot per store and sku) current from a snapshot stream.
 
@@ -79,7 +80,7 @@ def mirror_stream(
             current = spark.read.schema(MIRROR_SCHEMA).parquet(path)
             drift.publish(stock_ops.stock_drift(current, live), batch_id)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now, processing_time)
 
 
 # ---------------------------------------------------------------- store stock replay
@@ -94,6 +95,7 @@ def store_stock_stream(
     out_root: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ):
     """Apply store stock requests as they arrive, with the batch replay's rules.
 
@@ -119,7 +121,7 @@ def store_stock_stream(
         folded = replay_ops.replay_store_stock(live, staged, prior=prior)
         table.publish(replay_ops.store_stock_state(folded), batch_id)
 
-    return _run(req.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _run(req.writeStream.foreachBatch(handle), checkpoint, available_now, processing_time)
 
 
 def store_stock_view(spark: SparkSession, out_root: str, live: DataFrame) -> DataFrame:
@@ -137,7 +139,10 @@ PARSED_SCHEMA = DDL("event_store_id STRING, event_id BIGINT, topic STRING, paylo
     "items ARRAY<STRUCT<sku: STRING, qty: BIGINT, price_cents: BIGINT>>, total_cents BIGINT, status STRING, "
     "error STRING"
 )
-STATUS_SCHEMA = DDL("store_id STRING, id BIGINT, topic STRING, delivered BOOLEAN, last_error STRING")
+STATUS_SCHEMA = DDL("store_id STRING, id BIGINT, topic STRING, delivered BOOLEAN, last_error STRING, payload STRING")
+ORDER_STATE_SCHEMA = DDL("store_id STRING, store_order_id STRING, event_store_id STRING, event_id BIGINT, total_cents BIGINT, "
+    "status STRING, items ARRAY<STRUCT<sku: STRING, qty: BIGINT, price_cents: BIGINT>>, created_at TIMESTAMP, cancel_id BIGINT"
+)
 IMPORTED_SCHEMA = DDL("id STRING, event_store_id STRING, source_event_id BIGINT, store_id STRING, store_order_id STRING, "
     "total_cents BIGINT, status STRING, line_count INT, created_at TIMESTAMP"
 )
@@ -145,72 +150,75 @@ LINES_SCHEMA = DDL("order_id STRING, line_no INT, sku STRING, qty BIGINT, price_
 
 
 class OrderSync:
-    """Folders of one order-sync deployment under ``root``."""
+    """Folders of one order-sync deployment under ``root``.
+
+    ``imported`` and ``lines`` hold a version of an order for each batch that changed
+    it; :meth:`orders` and :meth:`order_lines` give the newest.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.events = AppendLog(spark, f"{self.root}/events", PARSED_SCHEMA)
         self.status = AppendLog(spark, f"{self.root}/delivery", STATUS_SCHEMA)
+        self.states = AppendLog(spark, f"{self.root}/order_states", ORDER_STATE_SCHEMA)
         self.imported = AppendLog(spark, f"{self.root}/imported_orders", IMPORTED_SCHEMA)
         self.lines = AppendLog(spark, f"{self.root}/imported_lines", LINES_SCHEMA)
         self.checkpoint = f"{self.root}/_checkpoint"
 
+    def _newest(self) -> DataFrame:
+        return self.imported.versions().groupBy("id").agg(F.max("batch").alias("batch"))
+
+    def orders(self) -> DataFrame:
+        return self.imported.versions().join(self._newest(), ["id", "batch"]).select(*self.imported.schema.names)
 
-def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, available_now: bool = True):
+    def order_lines(self) -> DataFrame:
+        return self.lines.versions().join(self._newest().withColumnRenamed("id", "order_id"), ["order_id", "batch"]).select(*self.lines.schema.names)
+
+
+def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, available_now: bool = True, processing_time: str | None = None):
     """Pull store outbox events into head-office orders continuously.
 
-    Per micro-batch: events are parsed (raw payload kept), their delivery
-    status and last error go to a replayable error table, every parsed event
-    is appended to the event log, and orders that are new against head office
-    and everything imported so far are appended with their lines.  Cancels
-    are kept even when they arrive before their create, so the status view
-    (:func:`central_orders_view`) does not depend on arrival order.
+    One stream records each event once in a replayable error table: delivered or not,
+    the last error, and the payload of what failed.  The other keeps each order's
+    winning create and newest cancel in Spark's state store and publishes the orders
+    that a batch changed, with their lines, unless head office held them before.  So an
+    earlier create or a cancel counts whenever it arrives, and a batch reads none of
+    the earlier events or imports.  Returns both streaming queries.
     """
-    spark = outbox.sparkSession
-    sync = OrderSync(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = sync_ops.parse_events(sync_ops.distinct_events(batch)).persist()
+    sync = OrderSync(outbox.sparkSession, root)
+    parsed = sync_ops.parse_events(outbox)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        sync.status.append(batch, batch_id)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        states = sync.states.append(changed, batch_id)
+        fresh = sync_ops.new_orders(states.where(F.col("event_id").isNotNull()), central)
+        oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"), F.col("event_id"))
+        rows = fresh.select(
+            oid.alias("id"), "event_store_id", F.col("event_id").alias("source_event_id"), "store_id", "store_order_id", "total_cents",
+            F.when(F.col("cancel_id") > F.col("event_id"), "CANCELLED").otherwise(F.col("status")).alias("status"),
+            F.size("items").cast("int").alias("line_count"), "created_at", "items").persist()
         try:
-            sync.status.append(sync_ops.delivery_status(parsed), batch_id)
-            sync.events.append(parsed, batch_id)
-            # A retried batch must not meet its own orders from the attempt that failed.
-            earlier = sync.imported.read(before=batch_id).select("store_id", "store_order_id", F.col("source_event_id"))
-            held = central.select("store_id", "store_order_id", "source_event_id").unionByName(earlier)
-            fresh = sync_ops.new_orders(sync_ops.winning_creates(parsed), held)
-            oid = sync_ops.order_id_for(F.col("store_id"), F.col("store_order_id"), F.col("event_store_id"),
-                                        F.col("event_id"))
-            rows = fresh.select(
-                oid.alias("id"), "event_store_id", F.col("event_id").alias("source_event_id"), "store_id",
-                "store_order_id", "total_cents", "status", F.size("items").cast("int").alias("line_count"),
-                "created_at", "items",
-            ).persist()
-            try:
-                sync.imported.append(rows, batch_id)
-                sync.lines.append(
-                    rows.select(F.col("id").alias("order_id"), F.posexplode("items").alias("pos", "it")).select(
-                        "order_id", (F.col("pos") + 1).cast("int").alias("line_no"), "it.sku", "it.qty",
-                        "it.price_cents",
-                    ),
-                    batch_id,
-                )
-            finally:
-                rows.unpersist()
+            sync.imported.append(rows, batch_id)
+            sync.lines.append(rows.select(F.col("id").alias("order_id"), F.posexplode("items").alias("pos", "it")).select(
+                "order_id", (F.col("pos") + 1).cast("int").alias("line_no"), "it.sku", "it.qty", "it.price_cents"), batch_id)
         finally:
-            parsed.unpersist()
+            rows.unpersist()
 
-    return _run(outbox.writeStream.foreachBatch(handle), sync.checkpoint, available_now)
+    events = parsed.select("event_store_id", "event_id", "topic", "payload", "error").dropDuplicates(["event_store_id", "event_id"])
+    status = sync_ops.delivery_status(events, F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload"))
+    return (_run(status.writeStream.foreachBatch(deliver), f"{sync.checkpoint}/delivery", available_now, processing_time),
+            _run(sync_ops.order_states(parsed).writeStream.outputMode("update").foreachBatch(publish), f"{sync.checkpoint}/orders",
+                 available_now, processing_time))
 
 
 def central_orders_view(spark: SparkSession, root: str, central: DataFrame) -> DataFrame:
-    """Head-office orders after sync: existing rows plus imports, with cancellations applied.
-
-    Imports are resolved over the whole event log (first valid create per
-    order wins), so an earlier event arriving in a later batch still wins;
-    a cancel applies when its event id is above the order's creating event id.
-    """
-    return sync_ops.synced_orders(OrderSync(spark, root).events.read(), central)
+    """Head-office orders after sync: those held before, with cancellations applied, and the imported ones."""
+    sync = OrderSync(spark, root)
+    cancels = sync.states.read().groupBy("store_id", "store_order_id").agg(F.max("cancel_id").alias("cancel_id")).where("cancel_id is not null")
+    return sync_ops.apply_cancels(central.select(*sync_ops.ORDER_COLUMNS), cancels).unionByName(
+        sync.orders().select(*sync_ops.ORDER_COLUMNS))
 
 
 # ---------------------------------------------------------------- live sales board
@@ -289,7 +297,7 @@ def _board_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         yield pd.DataFrame(out, columns=["store_id", "day", "orders", "revenue_cents"])
 
 
-def _board_by_state(outbox: DataFrame, root: str, available_now: bool):
+def _board_by_state(outbox: DataFrame, root: str, available_now: bool, processing_time: str | None):
     """Board from per-order keyed state (see :func:`sales_board_stream`).
 
     Events are parsed and grouped by order (store, store_order_id; a keyless
@@ -306,11 +314,8 @@ def _board_by_state(outbox: DataFrame, root: str, available_now: bool):
     ship_code(spark)
     board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
     parsed = sync_ops.parse_events(outbox.where(F.col("topic").isin(sync_ops.CREATED, sync_ops.CANCELLED_TOPIC)))
-    group = F.when(F.col("store_order_id").isNotNull(), F.col("store_order_id")).otherwise(
-        F.concat(F.lit("\u0000"), F.col("event_store_id"), F.lit("\u0000"), F.col("event_id").cast("string"))
-    )
     events = parsed.select(
-        "store_id", group.alias("order_key"), "topic", "error", "event_store_id", "event_id", "total_cents",
+        "store_id", sync_ops.order_group().alias("order_key"), "topic", "error", "event_store_id", "event_id", "total_cents",
         F.unix_date(utc_date("created_at")).alias("day"),
     )
     deltas = events.groupBy("store_id", "order_key").applyInPandasWithState(
@@ -331,10 +336,10 @@ def _board_by_state(outbox: DataFrame, root: str, available_now: bool):
         board.publish(merged, batch_id)
 
     return _run(deltas.writeStream.outputMode("update").foreachBatch(publish), f"{root.rstrip('/')}/_checkpoint",
-                available_now)
+                available_now, processing_time)
 
 
-def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool):
+def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool, processing_time: str | None):
     """Board by recomputing touched cells from the event log (see :func:`sales_board_stream`)."""
     spark = outbox.sparkSession
     log = AppendLog(spark, f"{root.rstrip('/')}/events", PARSED_SCHEMA)
@@ -342,8 +347,7 @@ def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Every parsed event is logged with its error (raw payload kept); readers fold validity in.
-        log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)), batch_id)
-        parsed = spark.read.schema(log.schema).parquet(f"{log.root}/batch={batch_id:012d}")
+        parsed = log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)), batch_id)
         everything = log.read()
         touched_keys = parsed.where(F.col("store_order_id").isNotNull()).select("store_id", "store_order_id").distinct()
         # Cells to recompute: the day of every create of an order this batch touched (the old and
@@ -361,10 +365,11 @@ def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool):
         merged = prev.join(affected, ["store_id", "day"], "left_anti").unionByName(fresh)
         board.publish(merged, batch_id)
 
-    return _run(outbox.writeStream.foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", available_now)
+    return _run(outbox.writeStream.foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", available_now, processing_time)
 
 
-def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True, keyed_state: bool = False):
+def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True, keyed_state: bool = False,
+                       processing_time: str | None = None):
     """Keep the live sales board current from the outbox stream.
 
     Two ways to the same final board:
@@ -379,8 +384,8 @@ def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True,
       call per order.
     """
     if keyed_state:
-        return _board_by_state(outbox, root, available_now)
-    return _board_by_recompute(outbox, root, available_now)
+        return _board_by_state(outbox, root, available_now, processing_time)
+    return _board_by_recompute(outbox, root, available_now, processing_time)
 
 
 def sales_day(c: str):

@@ -81,26 +81,35 @@ class VersionedTable:
 class AppendLog:
     """An append-only table written as one folder per micro-batch and read as a whole.
 
-    A retried batch rewrites only its own folder (``overwrite`` of
-    ``batch=<id>``), which no reader depends on until the batch commits.
+    A retried batch writes another folder with the same rows; a manifest lists the
+    folders that were written in full, and readers take one per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | DDL):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = _struct(schema)
+        self.manifest = f"{self.root}/_manifest"
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write one batch's rows; returns them read back."""
+        path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.names).write.parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of batches before the given one (other batches' folders aren't read)."""
+    def versions(self) -> DataFrame:
+        """All rows with their ``batch``."""
+        schema = StructType([*self.schema, StructField("batch", LongType())])
         try:
-            rows = self.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())])).option(
-                "basePath", self.root).parquet(f"{self.root}/batch=*")
-            return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+            written = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).groupBy("batch_id").agg(F.min("path").alias("path")).collect()
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*[r["path"] for r in written]).select(*schema.names)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.versions().drop("batch")
 
 
 def stage_batch(df: DataFrame, root: str, batch_id: int, schema: StructType | DDL) -> DataFrame:
@@ -111,6 +120,6 @@ def stage_batch(df: DataFrame, root: str, batch_id: int, schema: StructType | DD
     merge that follows starts from a short lineage.
     """
     struct = _struct(schema)
-    path = f"{root.rstrip('/')}/batch={batch_id:012d}"
-    df.select(*struct.names).write.mode("overwrite").parquet(path)
+    path = f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.select(*struct.names).write.parquet(path)
     return df.sparkSession.read.schema(struct).parquet(path)

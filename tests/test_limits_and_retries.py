@@ -30,7 +30,7 @@ def test_oversized_order_is_refused_alone(spark):
     assert got == {1: (False, "order too large", None), 2: (True, None, 1800)}
 
 
-@pytest.mark.parametrize("failing", ["delivery", "events", "imported_orders", "imported_lines"])
+@pytest.mark.parametrize("failing", ["delivery", "order_states", "imported_orders", "imported_lines"])
 def test_order_sync_retries_a_failed_batch(spark, sf_dir, tmp_path, monkeypatch, failing):
     central = read_table(spark, sf_dir, "central_orders").limit(0)
     events = read_table(spark, sf_dir, "outbox_events").where("store_id = 'store-007'")
@@ -42,10 +42,11 @@ def test_order_sync_retries_a_failed_batch(spark, sf_dir, tmp_path, monkeypatch,
     append = AppendLog.append
 
     def fail_once(log, rows, batch_id):
-        append(log, rows, batch_id)
+        written = append(log, rows, batch_id)
         if log.root.endswith(failing):
             monkeypatch.setattr(AppendLog, "append", append)
             raise OSError("made to fail")
+        return written
 
     monkeypatch.setattr(AppendLog, "append", fail_once)
     retried = jobs.OrderSync(spark, str(tmp_path / "retried"))
@@ -71,3 +72,23 @@ def test_shift_moves_to_another_store_and_one_person_leaves(spark):
     *_, left, counts = workforce.remove_from_roster(users, shifts, held, deletes)
     assert [r.id for r in left.collect()] == ["y"]
     assert {(r.key, r.deleted) for r in counts.collect()} == {("a/u1", 1), ("a/u9", 0)}
+
+
+def test_order_sync_corrects_orders_when_earlier_events_come_late(spark, tmp_path):
+    # Events made up for this test; each file is a batch of its own.
+    def event(number, store, body, topic="order.created"):
+        return (store, number, topic, '{"store_id": "s1", "store_order_id": "o1"' + body + "}", None, None)
+
+    late, early = event(7, "s2", ', "total_cents": 700, "items": [{"sku": "A", "qty": 1, "price_cents": 700}]'), event(5, "s1", ', "total_cents": 500, "items": []')
+    schema, folder = schema_of("outbox_events"), str(tmp_path / "events")
+    central, sync = spark.createDataFrame([], schema_of("central_orders")), jobs.OrderSync(spark, str(tmp_path / "sync"))
+    seen = []
+    for batch in ([late], [early, late], [event(6, "s1", "", "order.cancelled")]):
+        rows = [dict(zip(("store_id", "id", "topic", "payload", "created_at", "ingested_at"), e, strict=True)) for e in batch]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).coalesce(1).write.mode("append").parquet(folder)
+        jobs.order_sync_stream(spark.readStream.schema(schema).parquet(folder), central, sync.root)
+        order, view = sync.orders().collect(), jobs.central_orders_view(spark, sync.root, central).collect()
+        assert len(order) == len(view) == 1 and (order[0].id, order[0].status, order[0].total_cents) == (view[0].id, view[0].status, view[0].total_cents)
+        seen.append((order[0].source_event_id, order[0].total_cents, order[0].status, sync.order_lines().count()))
+    assert seen == [(7, 700, "PAID", 1), (5, 500, "PAID", 0), (5, 500, "CANCELLED", 0)]
+    assert sorted(r.id for r in sync.status.read().collect()) == [5, 6, 7]

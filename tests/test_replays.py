@@ -28,7 +28,9 @@ def test_hq_stock_replay_and_ledger(spark, base):
 
 
 def test_settlement_and_events(spark, base):
-    want, events, _stock = brute.settlement(base)
+    want, events, stock = brute.settlement(base)
+    closing = replay.settled_stock(spark, base).collect()
+    assert {(r.store_id, r.sku): r.qty for r in closing} == stock and len(closing) == len(stock)
     got = {r.seq: (r.op, r.accepted, r.status_after) for r in replay.store_settlement_replay(spark, base).collect()}
     assert got == want
     ev = {(r.event_seq, r.store_id, r.store_order_id, r.topic, r.status, r.total_cents,
