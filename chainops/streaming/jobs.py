@@ -186,7 +186,8 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
     the earlier events or imports.  Returns both streaming queries.
     """
     sync = OrderSync(outbox.sparkSession, root)
-    parsed = sync_ops.parse_events(outbox)
+    # Parsing is the costly part, and a batch may be a single large file: spread its events first.
+    parsed = sync_ops.parse_events(outbox.repartition("store_id", "id"))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         sync.status.append(batch, batch_id)
@@ -206,7 +207,7 @@ def order_sync_stream(outbox: DataFrame, central: DataFrame, root: str, availabl
         finally:
             rows.unpersist()
 
-    events = parsed.select("event_store_id", "event_id", "topic", "payload", "error").dropDuplicates(["event_store_id", "event_id"])
+    events = sync_ops.parse_events(outbox.dropDuplicates(["store_id", "id"]))
     status = sync_ops.delivery_status(events, F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload"))
     return (_run(status.writeStream.foreachBatch(deliver), f"{sync.checkpoint}/delivery", available_now, processing_time),
             _run(sync_ops.order_states(parsed).writeStream.outputMode("update").foreachBatch(publish), f"{sync.checkpoint}/orders",

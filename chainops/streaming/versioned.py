@@ -36,6 +36,10 @@ def _struct(schema) -> StructType:
     return schema.struct() if isinstance(schema, DDL) else schema
 
 
+def _list_written(spark: SparkSession, manifest: str, batch_id: int, path: str) -> None:
+    spark.range(1, numPartitions=1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(path).alias("path")).write.mode("append").parquet(manifest)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType | DDL):
         self.spark = spark
@@ -72,9 +76,7 @@ class VersionedTable:
     def publish(self, df: DataFrame, batch_id: int) -> str:
         path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.names).write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest
-        )
+        _list_written(self.spark, self.manifest, batch_id, path)
         return path
 
 
@@ -95,7 +97,7 @@ class AppendLog:
         """Write one batch's rows; returns them read back."""
         path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
         df.select(*self.schema.names).write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        _list_written(self.spark, self.manifest, batch_id, path)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def versions(self) -> DataFrame:
