@@ -74,6 +74,17 @@ def test_page_texts():
     assert extraction.unique_runs(pages + [pages[0]]) == [*([p[0], p[1]] for p in pages), pages[0][:2]]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="no-sidebar"', "form", 'form id="page"><div class="no-sidebar"'])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_page_texts_within_marked_elements(wrapper, tag):
+    # Pages made up for this test.
+    text = "<p>Rice and fish for all.</p>"
+    comments = '<div class="comments"><article class="comment">Nice!</article><article>More</article></div>'
+    page = f"<body><div>Site</div><{wrapper}><{tag}>{text}{comments}</{tag}>{comments}</div></form><div>End</div></body>"
+    assert extraction.page_blocks(page)[0] == ["Rice and fish for all."]
+    assert extraction.page_blocks(f"<body><div>{text}</div>{comments}</body>") == ([], ["Rice and fish for all."])
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: fingerprints.fingerprints(pa.array(texts, pa.large_string()))
     whole, turned, first, second, other = of("one two three\nfour five", "four five\none two three", "one two three", "four five", "one two four")
