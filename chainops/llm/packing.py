@@ -4,7 +4,9 @@ Documents wait in one queue per source.  Sources take turns of a few hundred
 tokens, the one furthest behind its share first, until a sequence is full; what
 a source is ahead or behind is carried to the next sequence.  Documents are
 spread over buckets by a hash of their ids, so every bucket holds all sources,
-and each bucket starts with what the buckets before it leave owing.
+and each bucket starts with what the buckets before it leave owing.  Within a
+bucket they come in an order that fills all queues at the pace of their shares,
+however ids were given out.
 """
 
 from __future__ import annotations
@@ -104,12 +106,19 @@ def pack(docs: DataFrame, vocabulary_path: str, size: int = 1024, shares: dict[s
     of_source = sizes.withColumns({"own": F.coalesce(F.sum("bytes").over(own_before), F.lit(0)), "all_own": F.sum("bytes").over(Window.partitionBy("source"))})
     of_bucket = sizes.groupBy("bucket").agg(F.sum("bytes").alias("b")).select("bucket", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("earlier"), F.sum("b").over(Window.partitionBy()).alias("everything"))
     share = F.col("all_own") / F.col("everything")
+    owed = share * F.col("earlier") - F.col("own")
+    place = (F.xxhash64(F.lit("place"), "doc_id", "text") / 2.0**64) + 0.5
     if shares is not None:
-        share = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for p in shares.items() for x in p]), F.col("source")), F.lit(0.0))
-    plans = of_source.join(of_bucket, "bucket").groupBy("bucket").agg(F.collect_list(F.struct("source", share.alias("share"), (share * F.col("earlier") - F.col("own")).alias("owed"))).alias("plan"))
-
-    rows = plans.select("bucket", F.lit(0).alias("kind"), "plan").unionByName(docs.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    rows = rows.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind", "doc_id", "source")
+        of = lambda by_source: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for p in by_source.items() for x in p]), F.col("source")), F.lit(0.0))
+        # Each bucket keeps the targets until a source runs out there, which leaves nothing owing.
+        share, owed = of(shares), F.lit(0.0)
+        held = {r.source: float(r.bytes) for r in sizes.where(F.col("source").isin(*shares)).groupBy("source").agg(F.sum("bytes").alias("bytes")).collect()}
+        pace = of({s: x / held[s] for s, x in shares.items() if s in held} or {"": 0.0})
+        place = F.when(pace > 0, place / pace).otherwise(F.lit(float("inf")))
+    plans = of_source.join(of_bucket, "bucket").groupBy("bucket").agg(F.collect_list(F.struct("source", share.alias("share"), owed.alias("owed"))).alias("plan"))
+
+    rows = plans.select("bucket", F.lit(0).alias("kind"), "plan").unionByName(docs.withColumns({"kind": F.lit(1), "place": place}), allowMissingColumns=True)
+    rows = rows.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind", "place", "doc_id", "source")
 
     def run(batches):
         codec, packer, out, held = codec_of(shared), None, [], 0

@@ -96,6 +96,25 @@ def test_fingerprints_add_up():
     assert abs(fingerprints.likeness(a.reshape(1), b.reshape(1))[0] - 0.5) < 0.2 and fingerprints.likeness(a.reshape(1), c.reshape(1))[0] < 0.25
 
 
+@pytest.mark.parametrize("shares", [None, {"a": 0.5, "b": 0.5}])
+def test_packed_sources_keep_their_shares_whatever_their_ids(spark, monkeypatch, shares):
+    monkeypatch.setattr(packing, "_WAITING", 1 << 14)
+    # Texts made up for this test: the first three quarters of all ids are of one source.
+    rows = spark.range(16000).selectExpr("id doc_id", "if(id < 12000, 'a', 'b') source", "repeat('rice and fish ', 20) text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = packing.pack(rows, byte_bpe(), shares=shares).selectExpr("sequence_id", "doc_id", "length").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    tokens = defaultdict(Counter)
+    for r in found:
+        # Of each bucket the part after what earlier ones left owing is made up, and before a source runs out.
+        if 20 <= r.sequence_id % (1 << 32) < (40 if shares else 80):
+            tokens[r.sequence_id >> 32, r.sequence_id % (1 << 32) // 20]["b" if r.doc_id >= 12000 else "a"] += r.length
+    assert len(tokens) == (8 if shares else 24)
+    assert all(abs(t["b"] / t.total() - (0.5 if shares else 0.25)) < 0.05 for t in tokens.values())
+
+
 def test_chat_turns_read_back(spark):
     # Chat turns made up for this test, one with a forged control string.
     part = lambda kind, text=None, reference=None, width=None, height=None, seconds=None, pages=None: (kind, text, reference, width, height, seconds, pages)
