@@ -85,6 +85,19 @@ def test_page_texts_within_marked_elements(wrapper, tag):
     assert extraction.page_blocks(f"<body><div>{text}</div>{comments}</body>") == ([], ["Rice and fish for all."])
 
 
+def _texts(spark, pages):
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", "".join(f"<p>{b}</p>" for b in p)) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
+    return [r.text.split("\n\n") for r in extraction.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_repeats_count_over_all_pages_of_a_host(spark, monkeypatch):
+    # Pages made up for this test; three of them share a line, and each is compared in a part of its own or nearly so.
+    monkeypatch.setattr(extraction, "HOST_PART", 100)
+    own = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(30)]
+    shared = "Subscribe to our weekly letter for all news about rice and fish"
+    assert _texts(spark, [[o, shared] if i < 3 else [o] for i, o in enumerate(own)]) == [[o] for o in own]
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: fingerprints.fingerprints(pa.array(texts, pa.large_string()))
     whole, turned, first, second, other = of("one two three\nfour five", "four five\none two three", "one two three", "four five", "one two four")
