@@ -98,6 +98,15 @@ def test_repeats_count_over_all_pages_of_a_host(spark, monkeypatch):
     assert _texts(spark, [[o, shared] if i < 3 else [o] for i, o in enumerate(own)]) == [[o] for o in own]
 
 
+def test_near_copies_and_quotes_stay_whole(spark):
+    # Pages made up for this test: four copies of one article with other dates, and others that quote a line of it.
+    article = [" ".join(f"w{p}x{k}" for k in range(40)) for p in range(4)]
+    shared = "Subscribe to our weekly letter for all news about rice and fish"
+    copies = [[f"Printed on day {i}", *article] for i in range(4)]
+    quotes = [[" ".join([*(f"q{i}x{k}" for k in range(30)), *article[0].split()[:12]])] for i in range(4)]
+    assert _texts(spark, [[*p, shared] for p in copies + quotes]) == copies + quotes
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: fingerprints.fingerprints(pa.array(texts, pa.large_string()))
     whole, turned, first, second, other = of("one two three\nfour five", "four five\none two three", "one two three", "four five", "one two four")
