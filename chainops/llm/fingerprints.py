@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a sum of wide vectors, one for each paragraph.
 
 A paragraph's vector has four 64-bit numbers hashed from its bytes and a sketch
-of 256 16-bit counters, to which each pair of neighbouring words adds or takes 1.
+of 256 32-bit counters, to which each pair of neighbouring words adds or takes 1.
 All are summed modulo powers of two, so the order of paragraphs doesn't matter,
 and a paragraph is inserted or deleted by adding or taking its own fingerprint.
 """
@@ -18,7 +18,7 @@ from chainops.session import ship_code
 
 _NOT_BREAK = np.arange(256) != 10
 COUNTERS = 256
-LAYOUT = np.dtype([("exact", "<u8", 4), ("sketch", "<i2", COUNTERS)])
+LAYOUT = np.dtype([("exact", "<u8", 4), ("sketch", "<i4", COUNTERS)])
 _SALTS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _BLANK = mix(_SALTS)  #: what an empty paragraph adds
 
@@ -45,7 +45,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         pair = mix(before * np.uint64(3) + keys)
         slot = np.repeat(np.arange(len(texts)), words.per_text) * COUNTERS + (pair % np.uint64(COUNTERS)).astype(np.int64)
         sign = (pair >> np.uint64(63)).astype(np.int64) * 2 - 1
-        out["sketch"] = np.bincount(slot, sign, len(texts) * COUNTERS).astype(np.int64).astype(np.int16).reshape(-1, COUNTERS)
+        out["sketch"] = np.bincount(slot, sign, len(texts) * COUNTERS).astype(np.int64).astype(np.int32).reshape(-1, COUNTERS)
     return out
 
 
@@ -53,7 +53,7 @@ def add(a: np.ndarray, b: np.ndarray, times: int = 1) -> np.ndarray:
     """Fingerprints of all paragraphs of both; with ``times=-1``, of a's without b's."""
     out = a.copy()
     out["exact"] = a["exact"] + b["exact"] * np.array(times).astype(np.uint64)
-    out["sketch"] = a["sketch"] + b["sketch"] * np.int16(times)
+    out["sketch"] = a["sketch"] + b["sketch"] * np.int32(times)
     return out
 
 

@@ -118,6 +118,13 @@ def test_fingerprints_add_up():
     assert abs(fingerprints.likeness(a.reshape(1), b.reshape(1))[0] - 0.5) < 0.2 and fingerprints.likeness(a.reshape(1), c.reshape(1))[0] < 0.25
 
 
+def test_likeness_of_very_repetitive_texts():
+    long, half = "word " * 60_000, "word " * 30_000 + " ".join(f"x{i}" for i in range(30_000))
+    a, b = fingerprints.fingerprints(pa.array([long, half], pa.large_string()))
+    assert abs(fingerprints.likeness(a.reshape(1), b.reshape(1))[0] - 0.8) < 0.05
+    assert fingerprints.add(fingerprints.add(a.reshape(1), b.reshape(1)), b.reshape(1), -1)[0] == a
+
+
 @pytest.mark.parametrize("shares", [None, {"a": 0.5, "b": 0.5}])
 def test_packed_sources_keep_their_shares_whatever_their_ids(spark, monkeypatch, shares):
     monkeypatch.setattr(packing, "_WAITING", 1 << 14)
