@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainops.llm import bpe, extraction, jaccard, lengths, packing, quality, search, toxicity
+from chainops.llm import bpe, extraction, jaccard, lengths, packing, quality, search, secrets, toxicity
 
 
 def byte_bpe() -> str:
@@ -66,3 +66,12 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts, and spans as ``kind:start:end``."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["rank"] < len(secrets.BASE_RULES))
+    return secrets.find_secrets(_table(spark, base_dir, "documents")).select(
+        "doc_id", *(count(rule.kind) for rule in secrets.BASE_RULES), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
