@@ -1,8 +1,8 @@
 """Format chat turns for training, with images, audio and documents as placeholders.
 
 A turn is ``<|turn|>role<|text|>content<|end|>``.  Control strings start with
-``<|`` and a letter; in roles and texts ``<|`` is written ``<||``, so that no
-text can forge one and reading back restores it exactly.
+``<|`` and a letter; in roles and texts every ``<`` is written ``<||``, so that no
+text, nor several in a row, can forge one and reading back restores it exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<"), F.lit("<||"))
 
 
 class PartVisitor:
@@ -84,7 +84,7 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None, learn_fro
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """Role and text of every turn in a formatted string, as they were before escaping."""
     for role, text in _TURN.findall(formatted):
-        yield role.replace("<||", "<|"), text.replace("<||", "<|")
+        yield role.replace("<||", "<"), text.replace("<||", "<")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                     state[0] += 1
                     state[1].update(f"{role}\n{text}\n".encode())
                 if row[4]:
-                    learned = row[2][row[3]:row[3] + row[4]].replace("<||", "<|")
+                    learned = row[2][row[3]:row[3] + row[4]].replace("<||", "<")
                     state[2] += len(learned)
                     state[3].update(learned.encode())
                 state[4] += len(row[2])
