@@ -52,7 +52,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = 32) -> Da
     is a condition on ``vec_id``.  Every other row is a candidate, also other
     queries; equal scores rank by smaller ``vec_id``.  Null vectors and vectors
     with null components take no part, and only vectors of one length are
-    compared.  Queries and candidates meet in blocks of bounded size, and the
+    compared, empty ones with each other at a score of 0.  Rows that repeat an id
+    are no partners of each other.  An empty table has no result.  Queries and candidates meet in blocks of bounded size, and the
     ``pivots`` rows sent to all tasks are the only fixed set.
     """
     ship_code(vectors.sparkSession)
@@ -64,9 +65,9 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = 32) -> Da
     def search(table):
         side = table["is_query"].to_numpy()
         ids = table["vec_id"].to_numpy()
-        matrix = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-        near = np.array([p for p in chosen if len(p) == matrix.shape[1]]).reshape(-1, matrix.shape[1])
-        near = near if len(near) else np.zeros((1, matrix.shape[1]))
+        size = table["size"][0].as_py()
+        matrix = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), size)
+        near = np.array([p for p in chosen if len(p) == size] or [np.zeros(size)])
         found = best_of_block(matrix[side], ids[side], matrix[~side], ids[~side], near, k) if side.any() and not side.all() else []
         return pa.table({n: pa.array([f[i] for f in found], pa.int64()) for i, n in enumerate(("query_id", "vec_id", "score"))})
 
