@@ -1,6 +1,6 @@
 """Document fingerprints that add up: a sum of wide vectors, one for each paragraph.
 
-A paragraph's vector has four 64-bit numbers hashed from its bytes and a sketch
+A paragraph's vector has the four 64-bit numbers of its 256-bit hash and a sketch
 of 256 32-bit counters, to which each pair of neighbouring words adds or takes 1.
 All are summed modulo powers of two, so the order of paragraphs doesn't matter,
 and a paragraph is inserted or deleted by adding or taking its own fingerprint.
@@ -8,6 +8,8 @@ and a paragraph is inserted or deleted by adding or taking its own fingerprint.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,11 @@ from chainops.session import ship_code
 _NOT_BREAK = np.arange(256) != 10
 COUNTERS = 256
 LAYOUT = np.dtype([("exact", "<u8", 4), ("sketch", "<i4", COUNTERS)])
-_SALTS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-_BLANK = mix(_SALTS)  #: what an empty paragraph adds
+
+
+def _wide(paragraphs: list[bytes]) -> np.ndarray:
+    """The 256-bit hash of each paragraph, as a row of four numbers."""
+    return np.frombuffer(b"".join(blake2b(p, digest_size=32).digest() for p in paragraphs), "<u8").reshape(-1, 4)
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -29,11 +34,11 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     out = np.zeros(len(texts), LAYOUT)
     lines = Words.of(raw, edges, _NOT_BREAK)
     distinct, line = lines.coded()
-    keys, at = distinct.hashes(), starts_of(lines.per_text)
+    whole, at = distinct.raw.tobytes(), starts_of(lines.per_text)
+    keys = _wide([whole[s:s + n] for s, n in zip(distinct.starts.tolist(), distinct.lengths.tolist(), strict=True)])
     blank = (np.diff(starts_of(raw == 10)[edges]) + 1 - lines.per_text).astype(np.uint64)
-    for k, salt in enumerate(_SALTS):
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(keys + salt)[line], dtype=np.uint64)])
-        out["exact"][:, k] = sums[at[1:]] - sums[at[:-1]] + blank * _BLANK[k]
+    sums = np.concatenate([np.zeros((1, 4), np.uint64), np.cumsum(keys[line], axis=0, dtype=np.uint64)])
+    out["exact"] = sums[at[1:]] - sums[at[:-1]] + blank[:, None] * _wide([b""])
     words = Words.of(raw, edges, NOT_BLANK)
     distinct, word = words.coded()
     if len(word):

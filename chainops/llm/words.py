@@ -24,8 +24,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-_BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BASE = np.uint64(0xD6E8FEB86659FD93)
+def byte_keys(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A number for each byte at its place; a word's hash is made of their sum."""
+    return mix((places.astype(np.uint64) << np.uint64(8) | values) + np.uint64(0x9E3779B97F4A7C15))
 
 
 @dataclass(frozen=True)
@@ -67,21 +68,15 @@ class Words:
         spans = np.diff(np.append(self.starts, len(self.raw)))
         first = int(self.starts[0])
         place = np.arange(first, len(self.raw)) - np.repeat(self.starts, spans)
-        values = _BYTE_KEYS[self.raw[first:]] * _powers(int(spans.max()))[place]
+        values = byte_keys(place, self.raw[first:])
         values[place >= np.repeat(self.lengths, spans)] = 0  # what stands between words
         return mix(np.add.reduceat(values, self.starts - first))
 
     def prefixes(self, longest: int) -> np.ndarray:
         """Hashes of each word's first 1, 2, ... ``longest`` bytes, a row for each length; 0 where the word is shorter."""
-        out, power = np.zeros((longest, len(self.starts)), np.uint64), _powers(longest)
+        out = np.zeros((longest, len(self.starts)), np.uint64)
         total = np.zeros(len(self.starts), np.uint64)
         for k in range(longest):
-            total += _BYTE_KEYS[self.raw[np.minimum(self.starts + k, len(self.raw) - 1)]] * power[k]
+            total += byte_keys(np.array(k), self.raw[np.minimum(self.starts + k, len(self.raw) - 1)])
             out[k] = np.where(self.lengths > k, mix(total + np.uint64(k)), 0)
         return out
-
-
-def _powers(count: int) -> np.ndarray:
-    powers = np.full(count, _BASE, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
