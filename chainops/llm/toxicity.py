@@ -1,10 +1,11 @@
 """Toxicity by a chain of linear classifiers.
 
 Words and word beginnings that mark toxic documents are found in the labelled
-ones.  A first linear model predicts whether a document is toxic at all; later
-ones predict how badly, and also see the probabilities of the models before
-them.  They are fitted on out-of-fold probabilities, so that no model learns to
-trust predictions made for its own training rows.
+ones.  Linear models predict in turn whether a document is badly toxic, by the
+number and by the share of such words, and at last whether it is toxic at all.
+Each also sees the probabilities of the models before it.  They are fitted on
+out-of-fold probabilities, so that no model learns to trust predictions made for
+its own training rows.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from chainops.llm.ragged import raw_bytes, starts_of, text_blocks
 from chainops.llm.words import LOWER, WORD_BYTES, Words
 from chainops.session import ship_code
 
-#: In the chain's order: labelled toxic; with several marked words; with many for its length.
-CATEGORIES = ("toxic", "repeated", "concentrated")
+#: In the chain's order: toxic with several marked words; toxic with many for its length; labelled toxic.
+CATEGORIES = ("repeated", "concentrated", "toxic")
 REPEATED_FROM, CONCENTRATED_FROM = 5, 0.02
 #: Whole words, and their first 4, 5 and 6 bytes.
 _BEGINNINGS = (4, 5, 6)
@@ -100,6 +101,7 @@ def fit_chain(rows: np.ndarray, categories: np.ndarray, folds: int = 3) -> np.nd
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, most_markers: int = 300) -> Chain:
     """Fit on the documents whose ``toxic`` is labelled 0 or 1, at most ``most`` of them.
 
+    The models see the ``most_markers`` words and beginnings that tell most.
     Without labels of both kinds there are no markers, and nothing is called toxic.
     """
     ship_code(docs.sparkSession)
@@ -143,11 +145,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, most_
         row[r["markers"]] = 1
     label, hits, words = (np.array([r[k] for r in found]) for k in ("label", "hits", "words"))
     toxic = label == 1
-    return Chain(markers, fit_chain(rows, np.column_stack([toxic, toxic & (hits >= REPEATED_FROM), toxic & (hits >= CONCENTRATED_FROM * np.maximum(words, 1))]).astype(np.float32)))
+    return Chain(markers, fit_chain(rows, np.column_stack([toxic & (hits >= REPEATED_FROM), toxic & (hits >= CONCENTRATED_FROM * np.maximum(words, 1)), toxic]).astype(np.float32)))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, a probability for each of ``CATEGORIES``, and ``is_toxic`` (the first is at least 0.5).
+    """The columns ``keep``, a probability for each of ``CATEGORIES``, and ``is_toxic`` (the last is at least 0.5).
 
     Whole texts are read; null texts count as empty, and an empty text isn't
     toxic.  Repeated rows give repeated results.
@@ -164,4 +166,4 @@ def score_toxicity(docs: DataFrame, chain: Chain, keep: tuple[str, ...] = ("doc_
     schema = docs.select(*keep).schema
     for name in names:
         schema = schema.add(name, "double")
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema).withColumn("is_toxic", F.col(names[0]) >= 0.5)
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema).withColumn("is_toxic", F.col(names[-1]) >= 0.5)
