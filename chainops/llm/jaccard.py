@@ -145,7 +145,8 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Two documents link when their sets of distinct word n-grams have at least
     ``percent`` % of their union in common.  ``component_id`` is the smallest doc_id
     that links lead to, the document's own included; ``n_links`` counts linked
-    documents.  A document without words has no n-grams and links with nothing.
+    rows, repeated ones too.  Different texts under one id count as one document
+    that has all their links.  A document without words has no n-grams and links with nothing.
     Whole texts are read, null ones as empty.  Rows without a doc_id keep a null
     component.  Work tables go to the session's shared work folder.
     """
@@ -186,6 +187,12 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x[order])) for x in (keys.view(np.int64), need.astype(np.int32))]
                 yield pa.record_batch([batch.column("doc_id")[begin:begin + len(texts)], *lists], ["doc_id", "keys", "need"])
 
+    # From here on a text meets others once for each id, however often its row repeats.
+    sets.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 1").select("doc_id").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())
+
     placed = docs.where("doc_id is not null").mapInArrow(place, f"doc_id {id_type}, keys array<bigint>, need array<int>")
     keyed = placed.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("need").alias("need"))))
     block = Window.partitionBy("key")
