@@ -3,6 +3,11 @@
 Each stage works on all documents that the one before it kept.  Between stages
 they are written to the session's shared work folder and read again, so a lost
 executor costs no earlier stage.
+
+Null texts count as empty.  Empty documents are kept or dropped by their score like
+others, and never count as copies.  Repeated rows stay together: all or none of them are
+kept.  Rows without an id are kept unless their text is poor or toxic.  Further columns
+pass through, whatever their names, up to packing.  Empty tables give no sequences.
 """
 
 from __future__ import annotations
@@ -18,16 +23,21 @@ from chainops.llm.toxicity import learn_toxicity, score_toxicity
 from chainops.session import new_work_dir
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one column beside its text, so that no column clashes with a score."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents of low quality."""
     ranking = learn_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return score_quality(docs, ranking, tuple(docs.columns)).where("predicted = 1").select(docs.columns)
+    return score_quality(_whole(docs), ranking, ("row",)).where("predicted = 1").select("row.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop toxic documents."""
     chain = learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return score_toxicity(docs, chain, tuple(docs.columns)).where("not is_toxic").select(docs.columns)
+    return score_toxicity(_whole(docs), chain, ("row",)).where("not is_toxic").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
