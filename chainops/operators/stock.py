@@ -28,17 +28,24 @@ def latest_per_key(snapshots: DataFrame) -> DataFrame:
     return best.select("store_id", "sku", F.col("m.qty").alias("qty"), F.col("m.snapshot_ts").alias("snapshot_ts"))
 
 
-def stock_drift(mirror: DataFrame, live: DataFrame) -> DataFrame:
-    """Every key on either side with ``drift = mirror_qty − store_qty``; a missing side is 0."""
+def stock_drift(mirror: DataFrame, live: DataFrame, contains: str | None = None, hide_zero: bool = False) -> DataFrame:
+    """Every key on either side with ``drift = mirror_qty − store_qty``; a missing side is 0.
+
+    ``contains`` keeps skus with that text, whatever its case; white space around it
+    doesn't count.  ``hide_zero`` leaves out keys without drift.
+    """
     m = mirror.select("store_id", "sku", F.col("qty").alias("mirror_qty"))
     s = live.select("store_id", "sku", F.col("qty").alias("store_qty"))
-    return m.join(s, ["store_id", "sku"], "full_outer").select(
+    if contains and contains.strip():
+        m, s = (side.where(contains_ci("sku", contains.strip())) for side in (m, s))
+    drift = m.join(s, ["store_id", "sku"], "full_outer").select(
         "store_id",
         "sku",
         F.coalesce("mirror_qty", F.lit(0)).cast("bigint").alias("mirror_qty"),
         F.coalesce("store_qty", F.lit(0)).cast("bigint").alias("store_qty"),
         (F.coalesce("mirror_qty", F.lit(0)) - F.coalesce("store_qty", F.lit(0))).cast("bigint").alias("drift"),
     )
+    return drift.where("drift <> 0") if hide_zero else drift
 
 
 def name_active_items(drift: DataFrame, catalog: DataFrame) -> DataFrame:

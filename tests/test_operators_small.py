@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from chainops.functions.time import utc
-from chainops.operators import catalog, orders, sales, stock, sync
+from chainops.operators import catalog, orders, replay, sales, stock, sync
 from chainops.plans.sales import export_sales_csv
 from chainops.sources.csv import read_csv_text
 from chainops.sources.tables import schema_of
@@ -124,7 +124,7 @@ def test_import_defaults_failures_and_idempotence(spark):
     ]
     outbox = spark.createDataFrame(rows, schema_of("outbox_events"))
     central = spark.createDataFrame([("c1", "s1", "held", None, 1, "PAID", None, 7)], schema_of("central_orders"))
-    imported, _lines, status = sync.import_orders(outbox, central)
+    imported, _lines, status = sync.import_orders(sync.parse_events(sync.distinct_events(outbox)), central)
     got = {r.source_event_id: (r.store_id, r.store_order_id, r.total_cents, r.status) for r in imported.collect()}
     assert got == {1: ("s1", "o1", 10, "PAID"), 3: ("store-001", None, 0, "PAID")}
     st = {r.id: (r.delivered, r.last_error) for r in status.collect()}
@@ -133,7 +133,7 @@ def test_import_defaults_failures_and_idempotence(spark):
     again = central.unionByName(imported.select(
         "id", "store_id", "store_order_id", F.lit(None).cast("string").alias("customer_id"), "total_cents", "status",
         "created_at", "source_event_id"))
-    assert sync.import_orders(outbox, again)[0].count() == 0
+    assert sync.import_orders(sync.parse_events(sync.distinct_events(outbox)), again)[0].count() == 0
 
 
 def test_catalog_conform_reasons(spark):
@@ -199,3 +199,21 @@ def test_conform_table_rules_on_odd_rows(spark, data_root):
                                "store_id string, id string, total_cents bigint, status string, created_at timestamp")
     row = conform_table(ok, "shop_orders")[0].collect()[0]
     assert row.is_guest is True and row.customer_id is None
+
+
+def test_sales_nested_by_store(spark):
+    day = lambda n: utc(2025, 5, n).date()
+    report = spark.createDataFrame([("a", day(2), 1, 10), ("b", day(1), 0, 0), ("a", day(1), 2, 30)], "store_id string, bucket date, orders bigint, revenue_cents bigint")
+    found = {r.store_id: [tuple(b) for b in r.buckets] for r in sales.nest_sales_by_store(report).collect()}
+    assert found == {"a": [(day(1), 2, 30), (day(2), 1, 10)], "b": [(day(1), 0, 0)]}
+
+
+def test_pages_of_movements(spark):
+    # Movements made up for this test.
+    rows = [(i, f"{'ROLL' if i % 2 else 'bowl'}-{i}", i, "s1" if i < 8 else "s2", None, utc(2025, 6, 1 + i // 2)) for i in range(12)]
+    moves = spark.createDataFrame(rows, "seq bigint, sku string, qty bigint, store_id string, note string, created_at timestamp")
+    page = lambda *a, **k: [(r.rank, r.seq, r.next_offset) for r in replay.list_movements(moves, *a, **k).orderBy("rank").collect()]
+    assert page("roll", "s1", None, None, limit=3) == [(1, 7, 3), (2, 5, 3), (3, 3, 3)]
+    assert page("roll", "s1", None, None, limit=3, offset=3) == [(1, 1, 4)]
+    assert page(None, None, utc(2025, 6, 2), utc(2025, 6, 3)) == [(1, 5, 4), (2, 4, 4), (3, 3, 4), (4, 2, 4)]
+    assert page("r%-1", None, None, None) == [(1, 11, 2), (2, 1, 2)]

@@ -147,9 +147,9 @@ def test_importing_twice_equals_importing_once(spark, sf_dir):
     from chainops.operators import sync
 
     outbox, central = read_table(spark, sf_dir, "outbox_events"), read_table(spark, sf_dir, "central_orders")
-    imported, _lines, _status = sync.import_orders(outbox, central)
+    imported, _lines, _status = sync.import_orders(sync.parse_events(sync.distinct_events(outbox)), central)
     after = central.unionByName(imported.select(
         "id", "store_id", "store_order_id", F.lit(None).cast("string").alias("customer_id"), "total_cents", "status",
         "created_at", "source_event_id"))
     assert imported.count() > 0
-    assert sync.import_orders(outbox, after)[0].count() == 0
+    assert sync.import_orders(sync.parse_events(sync.distinct_events(outbox)), after)[0].count() == 0
