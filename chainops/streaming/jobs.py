@@ -134,11 +134,6 @@ def store_stock_view(spark: SparkSession, out_root: str, live: DataFrame) -> Dat
 
 # ---------------------------------------------------------------- order sync
 
-PARSED_SCHEMA = DDL("event_store_id STRING, event_id BIGINT, topic STRING, payload STRING, created_at TIMESTAMP, "
-    "ingested_at TIMESTAMP, store_id STRING, store_order_id STRING, "
-    "items ARRAY<STRUCT<sku: STRING, qty: BIGINT, price_cents: BIGINT>>, total_cents BIGINT, status STRING, "
-    "error STRING"
-)
 STATUS_SCHEMA = DDL("store_id STRING, id BIGINT, topic STRING, delivered BOOLEAN, last_error STRING, payload STRING")
 ORDER_STATE_SCHEMA = DDL("store_id STRING, store_order_id STRING, event_store_id STRING, event_id BIGINT, total_cents BIGINT, "
     "status STRING, items ARRAY<STRUCT<sku: STRING, qty: BIGINT, price_cents: BIGINT>>, created_at TIMESTAMP, cancel_id BIGINT"
@@ -244,6 +239,14 @@ def sales_board(events: DataFrame) -> DataFrame:
     )
 
 
+def _add_to_board(board: VersionedTable, changes: DataFrame, batch_id: int) -> None:
+    """Publish the board with what ``changes`` (``store_id, day, orders, revenue_cents``) add to it or take off."""
+    # Both sides are bounded by stores × days, and changes are summed up in each task first.
+    everything = board.read_or_empty(before=batch_id).unionByName(changes.select(*board.schema.names))
+    board.publish(everything.groupBy("store_id", "day").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")).where("orders <> 0"), batch_id)
+
+
 BOARD_DELTA_SCHEMA = DDL("store_id STRING, day INT, orders BIGINT, revenue_cents BIGINT")
 _BOARD_STATE = (
     "w_store string, w_id long, w_total long, w_day int, has_w boolean, c_id long, has_c boolean, "
@@ -325,69 +328,44 @@ def _board_by_state(outbox: DataFrame, root: str, available_now: bool, processin
 
     def publish(updates: DataFrame, batch_id: int) -> None:
         staged = stage_batch(updates, f"{root.rstrip('/')}/_deltas", batch_id, BOARD_DELTA_SCHEMA)
-        delta = staged.groupBy("store_id", F.date_from_unix_date("day").alias("day")).agg(
-            F.sum("orders").alias("_do"), F.sum("revenue_cents").alias("_dr")
-        )
-        prev = board.read_or_empty(before=batch_id)
-        merged = prev.join(delta, ["store_id", "day"], "full_outer").select(
-            "store_id", "day",
-            (F.coalesce("orders", F.lit(0)) + F.coalesce("_do", F.lit(0))).cast("bigint").alias("orders"),
-            (F.coalesce("revenue_cents", F.lit(0)) + F.coalesce("_dr", F.lit(0))).cast("bigint").alias("revenue_cents"),
-        ).where(F.col("orders") != 0)
-        board.publish(merged, batch_id)
+        _add_to_board(board, staged.withColumn("day", F.date_from_unix_date("day")), batch_id)
 
     return _run(deltas.writeStream.outputMode("update").foreachBatch(publish), f"{root.rstrip('/')}/_checkpoint",
                 available_now, processing_time)
 
 
-def _board_by_recompute(outbox: DataFrame, root: str, available_now: bool, processing_time: str | None):
-    """Board by recomputing touched cells from the event log (see :func:`sales_board_stream`)."""
-    spark = outbox.sparkSession
-    log = AppendLog(spark, f"{root.rstrip('/')}/events", PARSED_SCHEMA)
-    board = VersionedTable(spark, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
+COUNTED_SCHEMA = DDL("store_id STRING, order_key STRING, day DATE, total_cents BIGINT")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Every parsed event is logged with its error (raw payload kept); readers fold validity in.
-        parsed = log.append(sync_ops.parse_events(sync_ops.distinct_events(batch)), batch_id)
-        everything = log.read()
-        touched_keys = parsed.where(F.col("store_order_id").isNotNull()).select("store_id", "store_order_id").distinct()
-        # Cells to recompute: the day of every create of an order this batch touched (the old and
-        # the new winner may fall on different days) and the day of every create in the batch.
-        affected = (
-            sync_ops.valid_creates(everything)
-            .join(touched_keys, ["store_id", "store_order_id"], "left_semi")
-            .select("store_id", sales_day("created_at").alias("day"))
-            .unionByName(sync_ops.valid_creates(parsed).select("store_id", sales_day("created_at").alias("day")))
-            .where(F.col("day").isNotNull())
-            .distinct()
-        )
-        fresh = sales_board(everything).join(affected, ["store_id", "day"], "left_semi")
-        prev = board.read_or_empty(before=batch_id)
-        merged = prev.join(affected, ["store_id", "day"], "left_anti").unionByName(fresh)
-        board.publish(merged, batch_id)
-
-    return _run(outbox.writeStream.foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", available_now, processing_time)
+
+def _board_by_retraction(outbox: DataFrame, root: str, available_now: bool, processing_time: str | None):
+    """Board from what each order counted for before and counts for now (see :func:`sales_board_stream`)."""
+    counted = AppendLog(outbox.sparkSession, f"{root.rstrip('/')}/counted", COUNTED_SCHEMA)
+    board = VersionedTable(outbox.sparkSession, f"{root.rstrip('/')}/board", BOARD_SCHEMA)
+    order, worth = ["store_id", "order_key"], F.struct("day", "total_cents")
+    sells = F.col("event_id").isNotNull() & (F.col("cancel_id").isNull() | (F.col("cancel_id") <= F.col("event_id")))
+    states = sync_ops.order_states(sync_ops.parse_events(outbox.repartition("store_id", "id"))).select(
+        "store_id", sync_ops.order_group().alias("order_key"), F.when(sells, utc_date("created_at")).alias("day"), "total_cents")
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        now = counted.append(changed, batch_id)
+        before = counted.versions(before=batch_id).join(now.select(*order), order, "left_semi").groupBy(*order).agg(F.max_by(worth, "batch").alias("was")).select(*order, "was.*")
+        signed = now.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1))).where("day is not null")
+        _add_to_board(board, signed.select("store_id", "day", F.col("sign").cast("bigint").alias("orders"), (F.col("sign") * F.col("total_cents")).alias("revenue_cents")), batch_id)
+
+    return _run(states.writeStream.outputMode("update").foreachBatch(publish), f"{root.rstrip('/')}/_checkpoint", available_now, processing_time)
 
 
 def sales_board_stream(outbox: DataFrame, root: str, available_now: bool = True, keyed_state: bool = False,
                        processing_time: str | None = None):
     """Keep the live sales board current from the outbox stream.
 
-    Two ways to the same final board:
-
-    - ``keyed_state=True``, for long-running streams: each order's winning
-      create, newest cancel and board contribution live in Spark's state
-      store, and a batch emits +/- deltas for the orders it carries, so the
-      work per batch follows the batch, not the history.
-    - ``keyed_state=False``, for bounded catch-up runs: parsed events are
-      appended to an event log and the (store, day) cells a batch touched are
-      recomputed from the log.  With one large batch this avoids a Python
-      call per order.
+    Each order's winning create and newest cancel live in Spark's state store, and an
+    order that a batch touches is taken off the board as it last counted and put on it
+    as it counts now.  Earlier events are never read again.  How an order last counted
+    is looked up in a log with one short row for each change of an order; with
+    ``keyed_state=True`` it is kept in the state store too, at the price of a Python
+    call per order.
     """
     if keyed_state:
         return _board_by_state(outbox, root, available_now, processing_time)
-    return _board_by_recompute(outbox, root, available_now, processing_time)
-
-
-def sales_day(c: str):
-    return utc_date(c)
+    return _board_by_retraction(outbox, root, available_now, processing_time)
