@@ -31,6 +31,29 @@ def sales_per_staff_hour(orders: DataFrame, shifts: DataFrame, assignments: Data
     ).withColumn("cents_per_hour", F.when(F.col("staff_hours") > 0, F.col("revenue_cents") / F.col("staff_hours")))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first month bought again in every later month, and for how much.
+
+    Orders are reduced to one row per customer and month before anything else, so the window
+    that finds a customer's first month holds a few rows each.  Each cohort's months
+    are filled up to the latest month of any order.
+    """
+    bought = orders.where((F.col("status") == PAID) & F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    months = bought.groupBy("customer_id", F.trunc(utc_date("created_at"), "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("total_cents"), F.lit(0)).alias("revenue_cents"))
+    cells = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))).groupBy("cohort", "month").agg(
+        F.count("*").alias("active"), F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents"))
+    cohorts = cells.groupBy("cohort").agg(
+        F.max("month").alias("last"), F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).alias("customers"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "orders", "revenue_cents")))).alias("found"))
+    last = F.max("last").over(Window.partitionBy())  # one row per month of first orders
+    grid = cohorts.withColumn("last", last).select(
+        "cohort", "customers", "found", F.explode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("month"))
+    cell = F.try_element_at("found", F.col("month"))
+    return grid.select("cohort", "month", "customers", *[F.coalesce(cell[c], F.lit(0)).alias(c) for c in ("active", "orders", "revenue_cents")]).withColumn(
+        "retention", F.col("active") / F.col("customers"))
+
+
 def items_bought_together(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs of skus that share a paid order, and how much more often than chance (lift).
 

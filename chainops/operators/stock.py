@@ -187,6 +187,14 @@ def seed_central(central: DataFrame, mirror: DataFrame, store_id: str) -> DataFr
     )
 
 
+def units_sold(orders: DataFrame, lines: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """``store_id, sku, units`` of paid orders over [start, end]."""
+    paid = orders.where(
+        (F.col("status") == "PAID") & (F.col("created_at") >= ts_lit(start)) & (F.col("created_at") <= ts_lit(end))
+    ).select("store_id", F.col("id").alias("order_id"))
+    return lines.join(paid, ["store_id", "order_id"], "left_semi").groupBy("store_id", "sku").agg(F.sum("qty").alias("units"))
+
+
 def stock_cover_days(
     live: DataFrame, orders: DataFrame, lines: DataFrame, start: dt.datetime, end: dt.datetime
 ) -> DataFrame:
@@ -197,14 +205,7 @@ def stock_cover_days(
     """
     days = (end - start).total_seconds() / 86400.0
     days = round(days)
-    paid = orders.where(
-        (F.col("status") == "PAID") & (F.col("created_at") >= ts_lit(start)) & (F.col("created_at") <= ts_lit(end))
-    ).select("store_id", F.col("id").alias("order_id"))
-    units = (
-        lines.join(paid, ["store_id", "order_id"], "left_semi")
-        .groupBy("store_id", "sku")
-        .agg(F.sum("qty").alias("_u"))
-    )
+    units = units_sold(orders, lines, start, end).withColumnRenamed("units", "_u")
     return live.join(units, ["store_id", "sku"], "left").select(
         "store_id",
         "sku",

@@ -55,6 +55,26 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.demand_forecast(*_tables(spark, base_dir, "shop_orders", "shop_order_lines"), utc(2024, 1, 1), utc(2025, 5, 25))
 
 
+def customer_retention_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers won in a month buy again in later months, for marketing."""
+    return ops.customer_retention(*_tables(spark, base_dir, "shop_orders"))
+
+
+# Reference SQL: customers by first month, each later month filled.
+CUSTOMER_RETENTION_MONTHLY_SQL = """
+WITH o AS (
+  SELECT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month, total_cents FROM shop_orders
+  WHERE status = 'PAID' AND customer_id IS NOT NULL AND created_at IS NOT NULL
+), f AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY 1),
+c AS (SELECT cohort, COUNT(*) AS customers FROM f GROUP BY 1),
+g AS (
+  SELECT cohort, customers, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM o), INTERVAL 1 MONTH)) AS DATE) AS month FROM c
+)
+SELECT g.cohort, g.month, g.customers, COUNT(DISTINCT a.customer_id) AS active, COUNT(a.customer_id) AS orders,
+  CAST(coalesce(SUM(a.total_cents), 0) AS BIGINT) AS revenue_cents, COUNT(DISTINCT a.customer_id) / g.customers AS retention
+FROM g LEFT JOIN (SELECT * FROM o JOIN f USING (customer_id)) a ON a.cohort = g.cohort AND a.month = g.month
+GROUP BY 1, 2, 3
+"""
 # Reference SQL: paid sales per scheduled staff hour.
 SALES_PER_STAFF_HOUR_SQL = """
 WITH s AS (

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chainops.functions.time import utc
 from chainops.operators import stock as ops
+from chainops.operators.deliveries import replenishment
+from chainops.operators.requests import as_requests
 from chainops.session import new_work_dir
 from chainops.sources.csv import empty_text_frame, read_csv_text, write_csv
 from chainops.sources.tables import publish, read_table
@@ -28,6 +30,24 @@ def stock_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.stock_drift(_mirror(spark, base_dir), read_table(spark, base_dir, "live_stock"))
 
 
+def stock_drift_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items whose sku contains 'roll' and whose mirrored and live stock disagree."""
+    return ops.stock_drift(_mirror(spark, base_dir), read_table(spark, base_dir, "live_stock"), contains=" Roll ", hide_zero=True)
+
+
+def replenishment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next deliveries: stock for two weeks at the paid sales rate of 2025-05-04 .. 2025-05-31.
+
+    What head office sends is also written as issue requests.
+    """
+    live, central, orders, lines = (read_table(spark, base_dir, t) for t in ("live_stock", "hq_stock", "shop_orders", "shop_order_lines"))
+    units = ops.units_sold(orders, lines, utc(2025, 5, 4), utc(2025, 5, 31, 23, 59, 59, 999999))
+    plan = publish(spark, "replenishment", {"plan": replenishment(live, central, units)})["plan"]
+    body = F.struct(F.col("send").alias("qty"), "store_id", F.lit("replenishment").alias("note"))
+    publish(spark, "replenishment-requests", {"requests": as_requests(plan.where("send > 0"), "hq_issue", "sku", body)})
+    return plan
+
+
 INVENTORY_CSV_COLUMNS = ["store_id", "sku", "name", "mirror_qty", "store_qty", "drift_mirror_minus_store"]
 
 
@@ -148,6 +168,27 @@ SELECT coalesce(m.store_id, s.store_id) AS store_id, coalesce(m.sku, s.sku) AS s
        coalesce(m.qty, 0) - coalesce(s.qty, 0) AS drift
 FROM m FULL OUTER JOIN live_stock s ON m.store_id = s.store_id AND m.sku = s.sku
 """
+# Reference SQL: drifting items with a text in their sku.
+STOCK_DRIFT_SEARCH_SQL = f"SELECT * FROM ({STOCK_DRIFT_SQL}) WHERE contains(lower(sku), 'roll') AND drift <> 0"
+# Reference SQL: two weeks' need per store item, and head-office stock shared by largest remainder.
+REPLENISHMENT_PLAN_SQL = """
+WITH u AS (
+  SELECT l.store_id, l.sku, SUM(l.qty) AS units FROM shop_order_lines l
+  JOIN shop_orders o ON o.store_id = l.store_id AND o.id = l.order_id
+  WHERE o.status = 'PAID' AND o.created_at >= TIMESTAMP '2025-05-04' AND o.created_at < TIMESTAMP '2025-06-01' GROUP BY 1, 2
+), n AS (
+  SELECT store_id, sku, CAST(least(ceil(coalesce(units, 0) / 2), 1000) - coalesce(s.qty, 0) AS BIGINT) AS need
+  FROM live_stock s FULL JOIN u USING (store_id, sku)
+), t AS (
+  SELECT n.*, greatest(coalesce(h.qty, 0), 0) AS hq_qty, CAST(SUM(need) OVER (PARTITION BY n.sku) AS BIGINT) AS total
+  FROM n LEFT JOIN hq_stock h ON h.sku = n.sku WHERE need > 0
+), w AS (SELECT *, least(need, need * hq_qty // total) AS base, CASE WHEN hq_qty >= total THEN 0 ELSE need * hq_qty % total END AS rest FROM t),
+r AS (
+  SELECT *, least(hq_qty, total) - SUM(base) OVER (PARTITION BY sku) AS spare,
+    row_number() OVER (PARTITION BY sku ORDER BY rest DESC, store_id) AS place FROM w
+)
+SELECT store_id, sku, need, hq_qty, CAST(base + CASE WHEN place <= spare THEN 1 ELSE 0 END AS BIGINT) AS send FROM r
+"""
 # Reference SQL: drifting items with names, as CSV text fields.
 INVENTORY_COMPARE_CSV_EXPORT_SQL = f"""
 WITH d AS ({STOCK_DRIFT_SQL})

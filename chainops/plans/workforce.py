@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainops.operators import accounts, roster
+from chainops.operators import accounts, privacy, roster, staffing
 from chainops.operators import workforce as ops
+from chainops.operators.requests import as_requests
 from chainops.sources.tables import publish, read_table
 
 
@@ -89,6 +91,32 @@ def assign_shifts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return decisions
 
 
+def fill_open_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A free person who knows the store for every shift from 2025-06-01 on that nobody is assigned to.
+
+    The proposals are also written as assignment requests.
+    """
+    shifts, assignments, users = (_t(spark, base_dir, t) for t in ("shifts", "shift_assignments", "staff_users"))
+    filled = publish(spark, "open-shifts", {"shifts": staffing.fill_open_shifts(shifts, assignments, users, dt.date(2025, 6, 1))})["shifts"]
+    publish(spark, "shift-proposals", {"requests": as_requests(filled.where("user_id is not null"), "shift_assign", "shift_id", F.struct("user_id"))})
+    return filled
+
+
+def erase_deleted_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What deleted accounts left in orders, rosters and request logs, which are written without it."""
+    users, orders, assignments = (_t(spark, base_dir, t) for t in ("staff_users", "shop_orders", "shift_assignments"))
+    logs = {name: _t(spark, base_dir, name) for name in ("command_log", "admin_requests")}
+    accounts_ = publish(spark, "deleted-accounts", {"accounts": privacy.deleted_accounts(users, logs["admin_requests"])})["accounts"]
+    found = publish(spark, "account-mentions", {name: privacy.mentions(log, accounts_) for name, log in logs.items()})
+    gone = accounts_.select("user_id").distinct()
+    publish(spark, "without-deleted-accounts", {
+        "staff_users": users.join(gone, users["id"] == gone["user_id"], "left_anti"),
+        "shift_assignments": assignments.join(gone, "user_id", "left_anti").select(assignments.columns),
+        "shop_orders": privacy.without_customers(orders, gone),
+        **{name: privacy.erase_mentions(log, found[name]) for name, log in logs.items()}})
+    return privacy.trace_report(accounts_, orders, assignments, found["command_log"], found["admin_requests"])
+
+
 def accounts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Managers' account requests decided in arrival order, emails kept unique."""
     users, requests = _t(spark, base_dir, "staff_users"), _t(spark, base_dir, "admin_requests")
