@@ -74,6 +74,27 @@ def test_classifiers_on_held_out_labels(spark, sf_dir, docs):
     assert np.mean([r.is_toxic == (r.toxic == 1) for r in scored]) >= 0.9
 
 
+def test_ranking_plays_all_pairs_of_all_labelled_documents(spark):
+    draw = np.random.default_rng(3)
+    good = draw.random(600) < 0.7
+    rows = (draw.normal(0.3, 0.1, (600, 6)) + 0.05 * good[:, None] * np.arange(6)).clip(0, 1)
+    rows = np.rint(rows * quality.PARTS).astype(np.int64)
+    names = [f"x{k}" for k in range(6)]
+    table = spark.createDataFrame([(int(g), *map(int, r)) for g, r in zip(good, rows)], "label int, " + ", ".join(f"{n} long" for n in names))
+    found = quality.fit_ranking(table.repartition(5))
+    scale, want = rows.std(axis=0), np.zeros(6)
+    games = ((rows[good][:, None] - rows[~good][None]) / scale).reshape(-1, 6)
+    for _ in range(15):
+        upset = 1 / (1 + np.exp(games @ want))
+        bend = (games * (upset * (1 - upset))[:, None]).T @ games / len(games) + 1e-3 * np.eye(6)
+        want += np.linalg.solve(bend, games.T @ upset / len(games) - 1e-3 * want)
+    assert np.allclose(found.weights * scale, want, atol=0.01)
+    bad = (~good).sum()
+    assert abs(found.threshold - np.sort(rows @ found.weights)[bad - 1:bad + 1].mean()) < 1e-3
+    again = quality.fit_ranking(table.orderBy("x3"))
+    assert (again.weights == found.weights).all() and again.threshold == found.threshold
+
+
 def test_page_texts():
     # Pages made up for this test.
     page = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Cookies</div>
