@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainops.functions.time import utc
-from chainops.operators import deliveries, privacy, restatement
+from chainops.operators import deliveries, privacy, restatement, staffing
 from chainops.operators.replay import hq_requests, replay_hq_stock
 from chainops.operators.requests import as_requests
 from chainops.operators.staffing import fill_open_shifts
@@ -164,6 +164,27 @@ def test_few_people_for_many_overlapping_shifts(spark):
     assert decisions and all(r.accepted for r in decisions)
 
 
+def test_shifts_ask_few_people_before_all(spark, monkeypatch):
+    # Made-up roster: 150 people know the store; on the second day all but two of them are at work.
+    days, asked, fold = [dt.date(2025, 6, 2), dt.date(2025, 6, 3)], [], staffing.ordered_fold
+    users = [(f"u{i}", f"u{i}@example.com", "staff", None) for i in range(150)]
+    shifts = [("old", "store-001", dt.date(2025, 5, 1), 36000, 39600, "staff", None, None)]
+    shifts += [(f"held{k}", "store-001", days[1], 28800 + 7200 * k, 32400 + 7200 * k, "staff", None, None) for k in range(3)]
+    shifts += [(f"new{i}", "store-001", days[i % 2], 28800, 43200 + 900 * i, "staff", None, None) for i in range(8)]
+    assigned = [(f"a{i}", "old", f"u{i}", None) for i in range(150)] + [(f"b{i}-{k}", f"held{k}", f"u{i}", None) for i in range(148) for k in range(3) if k <= i % 3]
+    frames = [spark.createDataFrame(rows, schema_of(t)) for rows, t in ((shifts, "shifts"), (assigned, "shift_assignments"), (users, "staff_users"))]
+
+    def counted(rows, *rest):
+        asked.append(rows.groupBy("shift_id").count().agg(F.max("count")).first()[0] or 0)
+        return fold(rows, *rest)
+
+    monkeypatch.setattr(staffing, "ordered_fold", counted)
+    filled = fill_open_shifts(*frames, dt.date(2025, 6, 1)).collect()
+    check_proposals(*[[r.asDict() for r in f.collect()] for f in frames], filled, dt.date(2025, 6, 1))
+    assert sorted((r.candidates, r.user_id is None) for r in filled) == [(2, False)] * 2 + [(2, True)] * 2 + [(150, False)] * 4
+    assert max(asked) <= staffing.ASKED
+
+
 def texts(value):
     """All text values of a parsed JSON document."""
     if isinstance(value, str):
