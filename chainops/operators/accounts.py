@@ -68,7 +68,7 @@ def replay_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request depends on others only through the account or the email that both name.  So
     requests and the accounts they name are split into connected groups, each an ordered
-    fold of its own, and groups run in parallel.  Rows by ``kind``: 'decision' (seq, op,
+    fold of its own, and groups run in parallel.  Nothing that grows is broadcast.  Rows by ``kind``: 'decision' (seq, op,
     accepted, reason, changed), 'account' (id, email, role of every named account that is
     left; ``seq`` is the request that made it, null for opening ones).
     """
@@ -77,8 +77,8 @@ def replay_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
     of_account = F.col("op").isin("user_edit", "user_delete")
     ids = asked.where(of_account & F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
     emails = asked.where("email is not null").select("email").distinct()
-    by_id = users.select("id", "email", "role").join(ids, "id", "left_semi")
-    named = by_id.unionByName(users.select("id", "email", "role").join(emails, "email", "left_semi").join(ids, "id", "left_anti").select("id", "email", "role"))
+    by_id = users.select("id", "email", "role").join(ids.hint("merge"), "id", "left_semi")
+    named = by_id.unionByName(users.select("id", "email", "role").join(emails.hint("merge"), "email", "left_semi").join(ids.hint("merge"), "id", "left_anti").select("id", "email", "role"))
     account, email = F.concat(F.lit("account "), "user_id"), F.concat(F.lit("email "), "email")
     named = named.withColumnRenamed("id", "user_id")
     edges = named.select(account.alias("a"), email.alias("b")).union(asked.where("op = 'user_edit' and user_id is not null and email is not null").select(account, email))
@@ -86,16 +86,16 @@ def replay_accounts(users: DataFrame, requests: DataFrame) -> DataFrame:
     node = F.coalesce(F.when(of_account, account).otherwise(email), F.concat(F.lit("request "), F.col("seq").cast("string")))
     opening = named.select(account.alias("node"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("op"), "user_id", "email", "role")
     rows = opening.unionByName(asked.select(node.alias("node"), F.lit(1).alias("kind"), "seq", "op", "user_id", "email", "role"))
-    return ordered_fold(rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"),
+    return ordered_fold(rows.join(groups.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"),
                         ["component"], ["kind", "seq"], _account_step, _OUT)
 
 
 def next_users(users: DataFrame, requests: DataFrame, folded: DataFrame) -> DataFrame:
     """The user table after :func:`replay_accounts`; new ids are derived from the request, so a rerun gives the same."""
     left = folded.where("kind = 'account'").select("id", "email", "role", "seq")
-    kept = users.join(left.where("seq is null").select("id", F.col("email").alias("e"), F.col("role").alias("r"), F.lit(True).alias("named")), "id", "left")
+    kept = users.join(left.where("seq is null").select("id", F.col("email").alias("e"), F.col("role").alias("r"), F.lit(True).alias("named")).hint("merge"), "id", "left")
     deleted = requests.where("op = 'user_delete'").select(F.col("user_id").alias("id"))
-    kept = kept.join(deleted, "id", "left_anti").select("id", F.coalesce("e", "email").alias("email"), F.when(F.col("named"), F.col("r")).otherwise(F.col("role")).alias("role"), "created_at")
-    made = left.join(requests.select("seq", "ts"), "seq").select(
+    kept = kept.join(deleted.hint("merge"), "id", "left_anti").select("id", F.coalesce("e", "email").alias("email"), F.when(F.col("named"), F.col("r")).otherwise(F.col("role")).alias("role"), "created_at")
+    made = left.join(requests.select("seq", "ts").hint("merge"), "seq").select(
         F.sha2(F.concat(F.lit("account|"), F.col("seq").cast("string")), 256).alias("id"), "email", "role", F.col("ts").alias("created_at"))
     return kept.unionByName(made)

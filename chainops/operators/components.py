@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternating star steps hang each node's larger, then its smaller neighbours
     below the smallest one, until every component is a star.  Each round is written
-    to the shared work folder, which cuts the lineage and outlives executors.
+    to the shared work folder, which cuts the lineage and outlives executors.  Joins are merge joins, as broadcasts of
+    every round would add up on the driver.
     """
     spark = edges.sparkSession
     folder, seen = new_work_dir(spark, "components"), None
@@ -23,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for turn in range(100):
         both = now.union(now.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        hung = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        hung = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
-        joined = hung.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        joined = hung.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         joined.union(lowest.select("a", F.col("low").alias("b"))).distinct().write.parquet(f"{folder}/{turn}")
         now = spark.read.parquet(f"{folder}/{turn}")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

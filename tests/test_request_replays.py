@@ -6,9 +6,10 @@ import os
 import pandas as pd
 import pytest
 
+from chainops.operators.accounts import next_users, replay_accounts
 from chainops.plans import analysis, orders, replay, sync, workforce
 from chainops.session import work_root
-from chainops.sources.tables import read_table
+from chainops.sources.tables import read_table, schema_of
 
 FOLDERS = ["odd", "sf0.01"]
 
@@ -223,3 +224,16 @@ def test_every_refused_request_is_written(spark, data_root):
     refused = _written(spark, "store-stock", "refused").toPandas()
     nowhere = log[log.op.isin(["stock_set", "stock_adjust"]) & (log.store_id.isna() | log.target.isna())]
     assert set(nowhere.seq) <= set(refused.seq) and refused.seq.is_unique and refused.reason.notna().all()
+
+
+def test_accounts_are_not_broadcast(spark):
+    # Made-up accounts and requests.
+    users = spark.createDataFrame([("u1", "a@example.com", "staff", None), ("u2", "b@example.com", "manager", None)], schema_of("staff_users"))
+    asked = [(1, "user_edit", "u1", "c@example.com"), (2, "user_edit", "u2", "a@example.com"), (3, "user_delete", "u1", None)]
+    requests = spark.createDataFrame(asked, "seq bigint, op string, user_id string, email string").selectExpr(
+        "seq", "timestamp'2025-06-01' ts", "op", "user_id", "email", "cast(null as string) role")
+    folded = replay_accounts(users, requests)
+    left = next_users(users, requests, folded)
+    assert [tuple(r)[:2] for r in left.collect()] == [("u2", "a@example.com")]
+    for table in (folded, left):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
