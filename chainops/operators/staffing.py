@@ -51,8 +51,8 @@ def fill_open_shifts(shifts: DataFrame, assignments: DataFrame, users: DataFrame
     that overlaps it.  A store's people stand in a circle; each shift starts at a place of
     its own and asks a few of them, and only shifts that found nobody ask further, up to
     everybody.  Only shifts of one day can overlap, so days are decided in parallel.
-    Shifts that end first choose first, which leaves people free for later ones; places follow
-    hashes, so work is spread and reruns agree.  Work tables go to the shared work folder.
+    Shifts that end first choose first, which leaves people free for later ones; places and whom
+    they take follow hashes, so work is spread and reruns agree.  Work tables go to the shared work folder.
     Columns: shift_id, store_id, date, candidates, user_id.
     """
     spark = shifts.sparkSession
@@ -80,9 +80,10 @@ def fill_open_shifts(shifts: DataFrame, assignments: DataFrame, users: DataFrame
         asks = turns.withColumn("place", F.pmod(F.xxhash64("shift_id") % F.col("people") + F.col("turn"), "people").cast("int")).join(
             crews.hint("merge"), ["store_id", "fills", "place"])
         clash = (asks["user_id"] == held["user_id"]) & (asks["date"] == held["date"]) & (held["to"] > asks["start_sec"]) & (held["from"] < asks["end_sec"])
-        free = asks.join(held.hint("merge"), clash, "left_anti").select("date", "shift_id", "start_sec", "end_sec", "turn", "user_id")
+        free = asks.join(held.hint("merge"), clash, "left_anti").select(
+            "date", "shift_id", "start_sec", "end_sec", F.xxhash64("user_id", "shift_id").alias("turn"), "user_id")
         found = publish(spark, "staffing", {"found": ordered_fold(
-            free, ["date"], ["end_sec", "shift_id", "turn"], _choose, "shift_id string, user_id string, date date, from int, to int")})["found"]
+            free, ["date"], ["end_sec", "shift_id", "turn", "user_id"], _choose, "shift_id string, user_id string, date date, from int, to int")})["found"]
         proposed, held = found if proposed is None else proposed.union(found), held.union(found.select(held.columns))
         left = left.join(found.select("shift_id").hint("merge"), "shift_id", "left_anti").where(F.col("people") > upto)
         asked, upto = upto, upto * ASKED
