@@ -1,6 +1,9 @@
 """Operators on small rows built here, with nulls, repeats and boundary values."""
 
+import contextlib
+import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -136,6 +139,16 @@ def test_import_defaults_failures_and_idempotence(spark):
     assert sync.import_orders(sync.parse_events(sync.distinct_events(outbox)), again)[0].count() == 0
 
 
+def test_event_parsing_is_short_enough_to_be_compiled(spark):
+    text = ["store_id", "topic", "payload"]
+    events = spark.range(9).select("id", *[F.col("id").cast("string").alias(c) for c in text], *[F.timestamp_seconds("id").alias(c) for c in ("created_at", "ingested_at")])
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        sync.parse_events(events).explain("codegen")
+    # The JVM never compiles methods of over 8,000 bytes.
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_catalog_conform_reasons(spark):
     rows = [("s1", " ", "Name", 1, True, None), ("s1", "A ", "Name", 1, True, None),
             ("s1", "B", "Name", 1, True, None), ("s1", "B ", "Other", 1, True, None),
