@@ -1,9 +1,13 @@
 """Main text of web pages.
 
 A page that marks its article is cut down to it.  On other pages everything but
-menus, adverts and the like is read, and what the pages of a host repeat is found
-with suffix arrays: blocks of word runs that occur on several distinct pages are
-boilerplate.  Nearly equal pages count as one, so copies of a text don't remove it.
+menus, adverts and the like is read.  What the pages of a host repeat is then found
+with suffix arrays, and blocks made up of it are dropped as boilerplate:
+
+- In marked articles these are notices and adverts that at least half of the host's
+  articles show.  Less isn't enough, as articles also quote and copy each other.
+- On other pages a few distinct pages are enough.  Nearly equal pages count as one,
+  so copies of a text don't remove it.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ _WORDS = re.compile(r"[a-z]+")
 RUN, PAGES = 8, 3
 #: Share of a block's words that repeated runs cover at least where the block is boilerplate.
 COVERED = 0.8
+#: Distinct articles of a host that show a repeated run at least where it is boilerplate, and their share of all.
+SITE_PAGES, SITE_SHARE = 10, 0.5
 #: Pages are nearly equal whose sets of word n-grams have at least so many % in common.
 ALIKE_N, ALIKE = 3, 70
 #: Characters of one host's pages that are compared in one task.
@@ -148,21 +154,44 @@ def _runs(split: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray, np.ndar
     at = np.flatnonzero(whole)
     for k in range(RUN):
         run[at] = mix(run[at] * np.uint64(3) + keys[at + k] + np.uint64(k + 1))
+    code[left == 0] = -1 - np.arange(len(codes))
     return code, run, whole
 
 
+def suffix_array(code: np.ndarray) -> np.ndarray:
+    """Where the suffixes of ``code`` start, in their order.  Its last value must occur once.
+
+    Suffixes are ordered by their first 1, 2, 4, ... values; each time only those that still tie are sorted.
+    """
+    order = np.argsort(code)
+    new = np.append(True, code[order][1:] != code[order][:-1])
+    rank, depth = np.empty(len(code), np.int64), 1
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(code)), 0))
+    tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+    while len(tied):
+        start = order[tied]
+        key = rank[start] * len(code) + rank[start + depth]
+        by = np.argsort(key)
+        start, key = start[by], key[by]
+        new = np.append(True, key[1:] != key[:-1])
+        order[tied], rank[start] = start, np.maximum.accumulate(np.where(new, tied, 0))
+        tied, depth = tied[~(new & np.append(new[1:], True))], depth * 2
+    return order
+
+
 def shown_runs(pages: list[list[str]], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word runs of each group of pages, as hashes that hold for other pages too, and their groups."""
     split = [[b.split(" ") for b in blocks] for blocks in pages]
     code, run, whole = _runs(split)
-    rank, depth = np.unique(code, return_inverse=True)[1], 1
-    while depth < RUN:  # the suffixes' order by 1, 2, 4, ... words
-        ahead = np.append(rank[depth:], np.full(min(depth, len(rank)), -1)) + 1
-        rank, depth = np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1], depth * 2
-    rank = rank[whole]
-    group = np.repeat(groups, [sum(map(len, blocks)) + 1 for blocks in split])[whole]
-    order = np.lexsort((group, rank))
-    run, rank, group = run[whole][order], rank[order], group[order]
+    order = suffix_array(code)
+    order = order[whole[order]]
+    same = np.ones(max(len(order) - 1, 0), bool)  # whether neighbours have a common prefix of RUN words
+    for k in range(RUN):
+        same &= code[order[1:] + k] == code[order[:-1] + k]
+    rank = np.cumsum(np.append(False, ~same))[:len(order)]
+    group = np.repeat(groups, [sum(map(len, blocks)) + 1 for blocks in split])[order]
+    by = np.lexsort((group, rank))
+    run, rank, group = run[order][by], rank[by], group[by]
     new = np.ones(len(run), bool)
     new[1:] = (rank[1:] != rank[:-1]) | (group[1:] != group[:-1])
     return run[new], group[new]
@@ -194,26 +223,74 @@ def unique_runs(pages: list[list[str]], repeated: np.ndarray | None = None) -> l
     return out
 
 
+def read_article(html: str) -> list[str]:
+    """Blocks of the page's article, or all if it has none after all."""
+    article, every = page_blocks(html)
+    return article or every
+
+
+def own_blocks(article: list[str], repeated: np.ndarray) -> list[str]:
+    """The article's blocks but those made up of ``repeated`` word runs; all where these hold over half of its text, as copies of an article do."""
+    left = unique_runs([article], repeated)[0]
+    return left if 2 * sum(map(len, left)) >= sum(map(len, article)) else article
+
+
+def site_runs(pages: DataFrame) -> DataFrame:
+    """``host, runs``: the word runs that enough of a host's distinct articles show, as hashes; only hosts with such runs.
+
+    ``pages`` has ``host, html``.  Large hosts are dealt into parts by their texts' hashes, so what much of a host
+    shows is spread evenly over them.  A part therefore leaves out runs that less than half the asked share of its
+    articles shows, and few runs are counted over all parts.
+    """
+    def read(batches):
+        for batch in batches:
+            texts = ("\n\n".join(read_article(h)) for h in batch.column("html").to_pylist())
+            distinct = dict.fromkeys(zip(batch.column("host").to_pylist(), texts, strict=True))
+            yield pa.record_batch([pa.array([x[k] for x in distinct], pa.string()) for k in (0, 1)], ["host", "text"])
+
+    def common(table):
+        n, whole = table.num_rows, table["parts"][0].as_py() == 1
+        least = max(SITE_PAGES, n * SITE_SHARE) if whole else n * SITE_SHARE / 2
+        texts = table["text"].to_pylist() if n >= least else []
+        run, shown = np.unique(shown_runs([t.split("\n\n") for t in texts], np.arange(n))[0], return_counts=True) if texts else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        use = shown >= least
+        runs = pa.StructArray.from_arrays([pa.array(run[use].view(np.int64)), pa.array(shown[use])], ["run", "shown"])
+        return pa.table([table["host"][:1], pa.array([n]), pa.ListArray.from_arrays(pa.array([0, len(runs)], pa.int32()), runs)], ["host", "pages", "runs"])
+
+    large = pages.groupBy("host").agg(F.ceil(F.sum(F.char_length("html")) / HOST_PART).alias("parts")).where("parts > 1")
+    texts = pages.select("host", "html").mapInArrow(read, "host string, text string").where("text <> ''").withColumn("key", F.xxhash64("text"))
+    texts = texts.join(F.broadcast(large), "host", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.pmod("key", "parts"))
+    # Copies of a text meet in one part, so texts are moved only once.
+    distinct = texts.repartition("host", "part").groupBy("host", "part", "key").agg(F.first("parts").alias("parts"), F.first("text").alias("text"))
+    folder = new_work_dir(pages.sparkSession, "articles")
+    distinct.groupBy("host", "part").applyInArrow(common, "host string, pages bigint, runs array<struct<run: bigint, shown: bigint>>").write.parquet(f"{folder}/parts")
+    parts = pages.sparkSession.read.parquet(f"{folder}/parts")
+    shown = parts.select("host", F.inline("runs")).groupBy("host", "run").agg(F.sum("shown").alias("shown"))
+    shown = shown.join(parts.groupBy("host").agg(F.sum("pages").alias("pages")), "host").where((F.col("shown") >= SITE_PAGES) & (F.col("shown") >= F.col("pages") * SITE_SHARE))
+    shown.groupBy("host").agg(F.collect_list("run").alias("runs")).write.parquet(f"{folder}/sites")
+    return pages.sparkSession.read.parquet(f"{folder}/sites")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page: its blocks joined by two line breaks, an empty string if there are none.
 
     White space within a block is one space.  Null and empty pages have no text;
-    repeated rows give repeated results.  A host's pages without a marked article
-    are read in parts of bounded size, and what they repeat is counted over all of
-    them, so a host may hold any share of all pages.  Work tables go to the session's
-    shared work folder.
+    repeated rows give repeated results.  A host's pages are compared in parts of
+    bounded size, and what they repeat is counted over all of them, so a host may hold
+    any share of all pages.  Work tables go to the session's shared work folder.
     """
     ship_code(pages.sparkSession)
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     marked = F.col("html").rlike(r"(?i)<(article|main)\b")
     schema = pages.select("page_id", "url").schema.add("text", "string")
 
     def articles(batches):
         for batch in batches:
             texts = []
-            for html in batch.column("html"):
-                article, every = page_blocks(html.as_py())
-                texts.append("\n\n".join(article or every))
+            for html, runs in zip(batch.column("html"), batch.column("runs"), strict=True):
+                blocks = read_article(html.as_py())
+                texts.append("\n\n".join(own_blocks(blocks, runs.values.to_numpy().view(np.uint64)) if runs.is_valid else blocks))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     def read(batches):
@@ -221,12 +298,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = ["\n\n".join(page_blocks(h)[1]) for h in batch.column("html").to_pylist()]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    found, folder = pages.where(marked).mapInArrow(articles, schema), new_work_dir(pages.sparkSession, "pages")
+    found = pages.where(marked).join(site_runs(pages.where(marked)), "host", "left").mapInArrow(articles, schema)
+    folder = new_work_dir(pages.sparkSession, "pages")
     pages.where(~marked).mapInArrow(read, schema).write.parquet(f"{folder}/rest")
     rest = pages.sparkSession.read.parquet(f"{folder}/rest")
     if rest.where("text <> ''").isEmpty():
         return found.unionByName(rest)
-    rest = rest.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))).withColumn("key", F.xxhash64("host", "text"))
+    rest = rest.withColumn("host", host).withColumn("key", F.xxhash64("host", "text"))
     rest.where("text <> ''").groupBy("key").agg(F.first("host").alias("host"), F.first("text").alias("text")).write.parquet(f"{folder}/distinct")
     distinct = pages.sparkSession.read.parquet(f"{folder}/distinct")
     parts = distinct.groupBy("host").agg(F.ceil((F.sum(F.char_length("text")) + 1) / HOST_PART).alias("parts"))

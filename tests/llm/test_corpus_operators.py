@@ -153,6 +153,28 @@ def test_near_copies_and_quotes_stay_whole(spark):
     assert _texts(spark, [[*p, shared] for p in copies + quotes]) == copies + quotes
 
 
+def test_suffix_array_equals_sorted_suffixes():
+    rng = np.random.default_rng(1)
+    for size, letters in [(0, 1), (1, 1), (50, 1), (300, 2), (300, 40)]:
+        code = np.append(rng.integers(0, letters, size), -1)
+        assert extraction.suffix_array(code).tolist() == sorted(range(size + 1), key=lambda i: code[i:].tolist())
+
+
+@pytest.mark.parametrize("part", [extraction.HOST_PART, 2000])
+def test_notices_that_most_articles_of_a_host_show_are_dropped(spark, monkeypatch, part):
+    # Pages made up for this test: all articles of one host show a notice that no tag marks, some quote a line, and
+    # most of another host's are copies with other dates.
+    monkeypatch.setattr(extraction, "HOST_PART", part)
+    notice, quote = "Subscribe to our weekly letter for all news about rice and fish", "Whoever eats rice with fish each day will live for many years"
+    copied = " ".join(f"c{k}" for k in range(60))
+    own = [[" ".join(f"w{i}x{k}" for k in range(40)), *([quote] if i < 12 else [])] for i in range(30)]
+    copies = [[f"Printed on day {i}", copied] for i in range(20)]
+    pages = [("a", [*o, notice]) for o in own] + [("b", c) for c in copies]
+    rows = [(i, f"http://{host}.example/{i}", f"<nav>Menu</nav><article>{''.join(f'<p>{b}</p>' for b in p)}</article>") for i, (host, p) in enumerate(pages)]
+    found = extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()
+    assert [r.text.split("\n\n") for r in found] == own + copies
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: fingerprints.fingerprints(pa.array(texts, pa.large_string()))
     whole, turned, first, second, other = of("one two three\nfour five", "four five\none two three", "one two three", "four five", "one two four")
